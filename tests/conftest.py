@@ -3,6 +3,7 @@ for the SQL statements that state what a query returns."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -76,6 +77,8 @@ def duck_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float):
