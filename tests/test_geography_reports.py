@@ -23,7 +23,16 @@ ORDERED = [
     (g.national_day_extremes, g.NATIONAL_DAY_EXTREMES_SQL),
     (g.continent_population_by_year, g.CONTINENT_POPULATION_BY_YEAR_SQL),
 ]
-UNORDERED = [(g.countries_without_language, g.COUNTRIES_WITHOUT_LANGUAGE_SQL)]
+UNORDERED = [
+    (g.countries_without_language, g.COUNTRIES_WITHOUT_LANGUAGE_SQL),
+    (g.population_yearly_change, g.POPULATION_YEARLY_CHANGE_SQL),
+    (g.gdp_per_capita_top_by_continent, g.GDP_PER_CAPITA_TOP_BY_CONTINENT_SQL),
+    (g.language_reach, g.LANGUAGE_REACH_SQL),
+    (g.region_area_reconciliation, g.REGION_AREA_RECONCILIATION_SQL),
+    (g.region_summary_2018, g.REGION_SUMMARY_2018_SQL),
+    (g.continent_language_diversity, g.CONTINENT_LANGUAGE_DIVERSITY_SQL),
+    (g.country_profile_view, g.COUNTRY_PROFILE_VIEW_SQL),
+]
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
@@ -43,3 +52,8 @@ def test_report_matches_sql(spark, request, folder, job, sql):
 def test_reports_are_not_empty(spark, sf01):
     for job, _ in ORDERED + UNORDERED:
         assert job(spark, sf01).count() > 0, job.__name__
+
+
+def test_group_rank_filter_is_planned_with_a_partial_limit(spark, sf01):
+    plan = g.gdp_per_capita_top_by_continent(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
