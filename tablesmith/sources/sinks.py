@@ -26,3 +26,70 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def replace_table(df: DataFrame, spec: TableSpec, path: str) -> DataFrame:
+    """Drop any table at ``path`` and recreate it from ``df`` with the
+    declared column types; later reads see only the new rows.  Running it
+    again with the same rows gives the same table."""
+    return write_table(conform(df, spec), path, mode="overwrite")
+
+
+class BatchRejected(ValueError):
+    """A batch would break the table's constraints; nothing was appended."""
+
+    def __init__(self, message: str, violations: DataFrame):
+        super().__init__(message)
+        self.violations = violations
+
+
+def batch_violations(
+    existing: DataFrame, batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
+) -> DataFrame:
+    """Batch rows that would break the table's primary key (null part, or a
+    key shared with another row of the existing rows plus the batch) or a
+    foreign key, one row per (row, reason)."""
+    key = list(spec.primary_key)
+    out = []
+    if key:
+        nulls = batch
+        cond = None
+        for k in key:
+            cond = F.col(k).isNull() if cond is None else cond | F.col(k).isNull()
+        out.append(nulls.where(cond).withColumn("reason", F.lit("null_key")))
+        combined = existing.select(*key).unionByName(batch.select(*key))
+        shared = combined.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*key)
+        out.append(batch.join(shared, key, "left_semi").withColumn("reason", F.lit("duplicate_key")))
+    for fk in spec.foreign_keys:
+        parent = parents[fk.parent].select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)])
+        present = batch.dropna(how="any", subset=list(fk.columns))
+        out.append(
+            present.join(parent.distinct(), list(fk.columns), "left_anti").withColumn(
+                "reason", F.lit(f"foreign_key:{','.join(fk.columns)}")
+            )
+        )
+    result = out[0]
+    for part in out[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def append_rows(
+    batch: DataFrame, spec: TableSpec, path: str, parents: dict[str, DataFrame], rejections_path: str | None = None
+) -> DataFrame:
+    """Append ``batch`` to the table at ``path`` only if the combined table
+    keeps its primary and foreign keys; otherwise append nothing, write the
+    violations to ``rejections_path`` (when given) and raise
+    :class:`BatchRejected`.  Omitted columns take NULL.  Returns the table
+    after the append."""
+    spark = batch.sparkSession
+    existing = spark.read.schema(spec.struct).parquet(path)
+    rows = conform(batch, spec)
+    violations = batch_violations(existing, rows, spec, parents)
+    if not violations.isEmpty():
+        if rejections_path:
+            violations.write.mode("overwrite").parquet(rejections_path)
+            violations = spark.read.parquet(rejections_path)
+        raise BatchRejected(f"batch rejected: it breaks the constraints of {spec.name}", violations)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(spec.struct).parquet(path)
