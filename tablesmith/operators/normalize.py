@@ -20,7 +20,7 @@ from ..functions.text import split_list
 from ..schemas import LIST_SEPARATOR, OUTCOMES_COLUMN, STAGING_COLUMNS, TERMS_COLUMN
 from ..workspace import materialize
 from .joins import broadcast_if_small
-from .keys import assign_ids, null_safe_join_cond
+from .keys import assign_ids, extend_ids, null_safe_join_cond
 
 
 class DependencyError(ValueError):
@@ -194,3 +194,73 @@ def rejoin_cases(tables: dict[str, DataFrame]) -> DataFrame:
             F.coalesce("outcomes", empty).alias("outcomes"),
         )
     )
+
+
+def extend_model(model: CaersModel, batch_rows: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Extend a built model with new staging rows, keeping every existing
+    id and numbering new rows after the highest one.
+
+    Returns the rows to add per table and the code/description pairs of the
+    batch that contradict the lookup (or each other); those codes keep their
+    existing description and the pairs are reported instead of stored.
+    Batch rows already in the model's distinct rows add nothing."""
+    new_rows = materialize(_minus(batch_rows.select(*STAGING_COLUMNS).distinct(), model.distinct_rows, STAGING_COLUMNS))
+
+    # lookup: codes first seen in the batch, unless the batch gives them two descriptions
+    pairs = new_rows.select("product_code", "description").distinct()
+    known_codes = model.product_description.select("product_code")
+    fresh = pairs.join(known_codes, "product_code", "left_anti")
+    ambiguous = fresh.groupBy("product_code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    add_descriptions = fresh.join(ambiguous, "product_code", "left_anti")
+    contradicting = _minus(pairs.join(known_codes, "product_code", "left_semi"), model.product_description,
+                           ["product_code", "description"])
+    conflicts = contradicting.withColumn("reason", F.lit("differs_from_lookup")).unionByName(
+        fresh.join(ambiguous, "product_code", "left_semi").withColumn("reason", F.lit("ambiguous_new_code"))
+    )
+
+    product_key = ["product_code", "product_type", "product"]
+    products = extend_ids(model.product, new_rows, product_key, "product_id")
+    aged = new_rows.withColumn("age", age_in_years())
+    patients = extend_ids(model.patient_info, aged, ["age", "sex"], "patient_id")
+
+    start = (model.caers_case.agg(F.max("id")).first()[0] or 0) + 1
+    numbered = assign_ids(new_rows, CASE_ORDER, "id", start=start).withColumn("age", age_in_years())
+    with_product = attach_ids(numbered, materialize(products.drop("is_new")), product_key, "product_id")
+    cases = materialize(attach_ids(with_product, materialize(patients.drop("is_new")), ["age", "sex"], "patient_id"))
+
+    def dictionary(existing: DataFrame, col: str, value: str, value_id: str):
+        values = cases.select(F.explode(F.array_distinct(split_list(col))).alias(value))
+        extended = materialize(extend_ids(existing, values, [value], value_id))
+        lookup = broadcast_if_small(extended.select(value_id, value))
+        bridge = (
+            cases.select("id", F.explode(F.array_distinct(split_list(col))).alias(value))
+            .join(lookup, value)
+            .select("id", value_id)
+        )
+        return extended.where("is_new").drop("is_new"), bridge
+
+    new_terms, new_case_terms = dictionary(model.terms, TERMS_COLUMN, "term", "term_id")
+    new_outcomes, new_case_outcomes = dictionary(model.outcomes, OUTCOMES_COLUMN, "outcome", "outcome_id")
+    additions = {
+        "product_description": add_descriptions,
+        "product": products.where("is_new").drop("is_new"),
+        "patient_info": patients.where("is_new").drop("is_new"),
+        "caers_case": cases.select(
+            "id", "report_id", "patient_id", "product_id", "fda_first_received_report_date", "event_date"
+        ),
+        "terms": new_terms,
+        "case_terms": new_case_terms,
+        "outcomes": new_outcomes,
+        "case_outcomes": new_case_outcomes,
+    }
+    return additions, conflicts
+
+
+def _minus(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``a`` with no row of ``b`` equal on ``cols`` (NULL equals NULL)."""
+    renamed = b.select(*[F.col(c).alias(f"__b_{c}") for c in cols])
+    cond = None
+    for c in cols:
+        eq = a[c].eqNullSafe(renamed[f"__b_{c}"])
+        cond = eq if cond is None else cond & eq
+    return a.join(renamed, cond, "left_anti")

@@ -8,11 +8,15 @@ the tests run both and compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import geography_analysis as ga
 from ..operators import reports
+from ..sources.sinks import write_table
 from ..sources.tables import read_table
+from ..workspace import run_dir
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -350,3 +354,60 @@ LEFT JOIN names ON names.country_id = c.country_id
 LEFT JOIN latest ON latest.country_id = c.country_id
 LEFT JOIN py ON py.country_id = c.country_id AND py.year = latest.latest_year
 """
+
+
+# The twelve geography reports, in the order of the report pack.
+REPORT_PACK = [
+    "stat_years",
+    "first_countries",
+    "top_gdp",
+    "countries_per_region",
+    "avg_area_by_region",
+    "small_area_regions",
+    "continent_population",
+    "countries_without_language",
+    "top_language_counts",
+    "top_language_lists",
+    "avg_languages_by_region",
+    "national_day_extremes",
+]
+
+
+def geography_report_pack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the twelve geography reports over one read of the tables and
+    write each result set under ``out_dir/<report>``.  The tables are read
+    once and shared; the fixed-size ones are cached for the run.  Returns
+    one row per report with its row count and folder."""
+    out_dir = out_dir or run_dir(spark, "geography_report_pack")
+    t = {n: read_table(spark, data_dir, n) for n in ("continents", "regions", "languages")}
+    for df in t.values():
+        df.cache()
+    t.update({n: read_table(spark, data_dir, n) for n in ("countries", "country_languages", "country_stats")})
+    results = {
+        "stat_years": reports.stat_years(t["country_stats"]),
+        "first_countries": reports.first_countries(t["countries"]),
+        "top_gdp": reports.top_gdp(t["countries"], t["country_stats"]),
+        "countries_per_region": reports.countries_per_region(t["regions"], t["countries"]),
+        "avg_area_by_region": reports.avg_area_by_region(t["countries"]),
+        "small_area_regions": reports.small_area_regions(t["countries"]),
+        "continent_population": reports.continent_population(
+            t["continents"], t["regions"], t["countries"], t["country_stats"]
+        ),
+        "countries_without_language": reports.countries_without_language(
+            t["countries"], t["country_languages"], t["languages"]
+        ),
+        "top_language_counts": reports.top_language_counts(t["countries"], t["country_languages"]),
+        "top_language_lists": reports.top_language_lists(t["countries"], t["country_languages"], t["languages"]),
+        "avg_languages_by_region": reports.avg_languages_by_region(
+            t["countries"], t["country_languages"], t["regions"]
+        ),
+        "national_day_extremes": reports.national_day_extremes(t["countries"]),
+    }
+    summary = []
+    for name in REPORT_PACK:
+        path = os.path.join(out_dir, name)
+        stored = write_table(results[name].coalesce(1), path)
+        summary.append((name, stored.count(), path))
+    for n in ("continents", "regions", "languages"):
+        t[n].unpersist()
+    return spark.createDataFrame(summary, "report string, n_rows bigint, path string")

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from ..functions.ages import age_in_years as age_expr
 from ..operators import constraints as cons
 from ..operators.keys import assign_ids
-from ..operators.normalize import CaersModel, rejoin_cases
+from ..operators.deliveries import accepted, parse_lines
+from ..operators.normalize import CaersModel, extend_model, rejoin_cases
 from ..operators.profile import max_lengths
 from ..schemas import MODEL_WIDTHS, OUTCOMES_COLUMN, TERMS_COLUMN, normalized_model
 from ..functions.text import split_list
 from ..sources.sinks import write_table
-from ..sources.tables import staging
+from ..sources.tables import delivery_lines, staging
 from ..workspace import run_dir
 
 
@@ -110,19 +111,8 @@ def normalize_caers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder replaces the tables with identical ids.  Returns one row per
     written table with its row count."""
     out_dir = out_dir or run_dir(spark, "normalize_caers")
-    model = _model(spark, data_dir)
-    widths = measured_widths(model.staging)
-    report = validate(model, widths)
-    failures = report.where(F.col("n_violating_rows") > 0).collect()
-    if failures:
-        shown = "; ".join(f"{r['table_name']}.{r['columns']} {r['constraint_type']}: {r['n_violating_rows']}" for r in failures)
-        raise ValidationError(f"normalized model breaks its constraints, nothing written: {shown}")
-    counts = []
-    tables = model.tables()
-    for name in normalized_model(widths).parents_first():
-        stored = write_table(tables[name], os.path.join(out_dir, name))
-        counts.append((name, stored.count()))
-    return spark.createDataFrame(counts, "table_name string, n_rows bigint")
+    counts = normalize_caers_into(_model(spark, data_dir), out_dir)
+    return spark.createDataFrame(list(counts.items()), "table_name string, n_rows bigint")
 
 
 def normalized_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,3 +292,49 @@ UNION ALL SELECT 'outcomes', count(*) FROM (SELECT DISTINCT unnest({_split_sql(O
 UNION ALL SELECT 'case_outcomes', count(*) FROM
   (SELECT DISTINCT d, unnest({_split_sql(OUTCOMES_COLUMN)}) FROM d)
 """
+
+
+def normalized_incremental_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extend the eight tables built from staging with the delivered lines
+    that parse, keeping every existing id and numbering new rows after
+    them.
+
+    The existing model is written first (as ``normalize_caers`` does); the
+    new rows of every table are validated together with the existing ones
+    and then appended, parents first.  Delivered code/description pairs
+    that contradict the lookup are written to ``out_dir/_conflicts`` rather
+    than stored.  Returns, per table, the existing, new and total row
+    counts."""
+    out_dir = out_dir or run_dir(spark, "normalized_incremental_update")
+    model = _model(spark, data_dir)
+    existing = normalize_caers_into(model, out_dir)
+    batch = accepted(parse_lines(delivery_lines(spark, data_dir)))
+    additions, conflicts = extend_model(model, batch)
+    write_table(conflicts, os.path.join(out_dir, "_conflicts"))
+    combined = {n: model.tables()[n].unionByName(additions[n]) for n in additions}
+    report = cons.constraint_report(normalized_model(), combined, widths=False)
+    failures = report.where(F.col("n_violating_rows") > 0).collect()
+    if failures:
+        shown = "; ".join(f"{r['table_name']}.{r['columns']} {r['constraint_type']}" for r in failures)
+        raise ValidationError(f"extended model breaks its constraints, nothing appended: {shown}")
+    counts = []
+    for name in normalized_model().parents_first():
+        added = additions[name]
+        added.write.mode("append").parquet(os.path.join(out_dir, name))
+        total = spark.read.parquet(os.path.join(out_dir, name)).count()
+        counts.append((name, existing[name], total - existing[name], total))
+    return spark.createDataFrame(counts, "table_name string, n_existing bigint, n_new bigint, n_rows bigint")
+
+
+def normalize_caers_into(model: CaersModel, out_dir: str) -> dict[str, int]:
+    """Validate and write the model's tables under ``out_dir``; row counts per table."""
+    widths = measured_widths(model.staging)
+    failures = validate(model, widths).where(F.col("n_violating_rows") > 0).collect()
+    if failures:
+        shown = "; ".join(f"{r['table_name']}.{r['columns']} {r['constraint_type']}: {r['n_violating_rows']}" for r in failures)
+        raise ValidationError(f"normalized model breaks its constraints, nothing written: {shown}")
+    tables = model.tables()
+    return {
+        name: write_table(tables[name], os.path.join(out_dir, name)).count()
+        for name in normalized_model(widths).parents_first()
+    }
