@@ -7,24 +7,25 @@ Sinks are written from ``foreachBatch`` into one folder per micro-batch id
 (``.../batch_id=N``) with overwrite: a batch replayed after a failure
 rewrites its own folder, so with the query checkpoint every line lands
 exactly once.  Aggregated sinks store per-batch partial results and are
-summed when read; keyed sinks store versions and keep the latest per key
-when read.
-
-Re-delivered files are dropped by a keep-first state per (file_name,
-line_no).  State is removed once the event-time watermark has passed the
-line's load time by ``keep_state_for``, which bounds the state; a file
-re-sent later than that would be taken again.
+summed when read; keyed sinks rewrite only the buckets they touch.
+
+Re-delivered files are dropped by keep-first de-duplication per
+(file_name, line_no): within a micro-batch the earliest load time wins (one
+aggregation), and lines already taken by earlier batches are removed by an
+anti-join against a store of seen line keys.  The store is partitioned by
+load day and only the last ``keep_days`` days before the batch are read, so
+the lookup is bounded by the retention, not by the stream's history; a
+file re-sent later than that would be taken again.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import quarter_label, utc_date
 from ..operators import deliveries as dl
@@ -32,9 +33,6 @@ from ..plans.deliveries import DELIVERY_LOAD_SQL
 from ..schemas import DELIVERY_LINEAGE, DELIVERY_LINES, STAGING_COLUMNS
 from ..workspace import run_dir
 
-DEFAULT_STATE_RETENTION = "90 days"
-
-
 def line_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
     """Delivered lines landing as Parquet files in ``folder`` (files whose
     name matches ``pattern``), read as a stream with the declared schema."""
@@ -54,14 +52,6 @@ def batch_folder_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All stored micro-batches of a batch-folder sink (with ``batch_id``)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-
-
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, then stop.  Restarting with the same
     checkpoint resumes after the last committed micro-batch."""
@@ -78,41 +68,43 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
 # Keep-first de-duplication of re-delivered lines
 # --------------------------------------------------------------------------
 
+DEFAULT_KEEP_DAYS = 90
 
-def _keep_first(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    first = rows.loc[[rows["__loaded_ms"].idxmin()]]
-    state.update((True,))
-    # keep the key until the watermark passes this line's load time
-    state.setTimeoutTimestamp(max(int(first["__loaded_ms"].iloc[0]), state.getCurrentWatermarkMs() + 1))
-    yield first.drop(columns=["__loaded_ms"])
-
-
-def first_deliveries(lines: DataFrame, keep_state_for: str = DEFAULT_STATE_RETENTION) -> DataFrame:
-    """Each (file_name, line_no) once, from its earliest delivery, as a
-    stream.  Within a micro-batch the earliest load time wins; across
-    batches the first batch that holds the line wins (lines arrive in load
-    order)."""
-    cols = DELIVERY_LINES.column_names
-    return (
-        lines.select(*cols, F.unix_millis("loaded_at").alias("__loaded_ms"))
-        .withWatermark("loaded_at", keep_state_for)
-        .groupBy("file_name", "line_no")
-        .applyInPandasWithState(
-            _keep_first,
-            outputStructType=DELIVERY_LINES.struct,
-            stateStructType="seen boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+
+def take_first_deliveries(batch: DataFrame, batch_id: int, store: str, keep_days: int = DEFAULT_KEEP_DAYS) -> DataFrame:
+    """The lines of one micro-batch not delivered before, each from its
+    earliest load in the batch.  The lines are stored under
+    ``store/lines/batch_id=N`` and their keys recorded in ``store/seen``
+    (partitioned by load day).  Returns the new lines as stored.
+
+    Replaying a batch ignores the keys the batch itself recorded, so it
+    yields the same lines again."""
+    spark = batch.sparkSession
+    seen_path = os.path.join(store, "seen")
+    first = dl.first_deliveries(batch)
+    lo = first.agg(F.min("loaded_at")).first()[0]
+    if lo is None:
+        return first.limit(0)
+    horizon = F.date_sub(utc_date(F.lit(lo)), keep_days)
+    try:
+        seen = (
+            spark.read.parquet(seen_path)
+            .where((F.col("load_date") >= horizon) & (F.col("batch_id") < batch_id))
+            .select("file_name", "line_no")
         )
+        new = first.join(seen, ["file_name", "line_no"], "left_anti")
+    except AnalysisException:
+        new = first
+    staged = os.path.join(store, "lines", f"batch_id={batch_id}")
+    new.write.mode("overwrite").parquet(staged)
+    taken = spark.read.parquet(staged)
+    (
+        taken.select("file_name", "line_no", utc_date("loaded_at").alias("load_date"), F.lit(batch_id).alias("batch_id"))
+        .write.mode("append")
+        .partitionBy("load_date")
+        .parquet(seen_path)
     )
+    return taken
 
 
 # --------------------------------------------------------------------------
@@ -136,32 +128,41 @@ def validate_deliveries(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     return staging_path, quarantine_path
 
 
-def dedup_lines(lines: DataFrame, out_dir: str, keep_state_for: str = DEFAULT_STATE_RETENTION) -> str:
+def dedup_lines(lines: DataFrame, out_dir: str, keep_days: int = DEFAULT_KEEP_DAYS) -> str:
     """Store each delivered line once, from its first delivery."""
-    path = os.path.join(out_dir, "lines")
-    run_to_end(first_deliveries(lines, keep_state_for), batch_folder_sink(path), os.path.join(out_dir, "checkpoint"))
-    return path
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        take_first_deliveries(batch, batch_id, out_dir, keep_days)
+
+    run_to_end(lines, write, os.path.join(out_dir, "checkpoint"))
+    return os.path.join(out_dir, "lines")
+
+
+def _on_first_parsed(out_dir: str, keep_days: int, handle: Callable[[DataFrame, int], None]):
+    """A foreachBatch writer that hands the batch's first-delivered lines
+    that parse to ``handle``."""
 
-def _parsed_first_lines(lines: DataFrame, keep_state_for: str) -> DataFrame:
-    return dl.accepted(dl.parse_lines(first_deliveries(lines, keep_state_for)))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        handle(dl.accepted(dl.parse_lines(take_first_deliveries(batch, batch_id, out_dir, keep_days))), batch_id)
+
+    return write
 
 
-def quarter_counts(lines: DataFrame, out_dir: str, keep_state_for: str = DEFAULT_STATE_RETENTION) -> str:
+def quarter_counts(lines: DataFrame, out_dir: str, keep_days: int = DEFAULT_KEEP_DAYS) -> str:
     """Running line and report counts per quarter of receipt and product
-    type.  Each micro-batch stores its line counts and its distinct
-    (quarter, type, report) keys; reading sums the lines and counts the
-    distinct reports, so late lines count in their own quarter."""
+    type.  Each micro-batch stores its line counts per (quarter, type,
+    report); reading sums the lines and counts the distinct reports, so
+    late lines count in their own quarter."""
     path = os.path.join(out_dir, "partials")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.select(
             quarter_label("fda_first_received_report_date").alias("quarter"), "product_type", "report_id"
         )
         partial = keyed.groupBy("quarter", "product_type", "report_id").agg(F.count(F.lit(1)).alias("n_lines"))
         batch_folder_sink(path)(partial, batch_id)
 
-    run_to_end(_parsed_first_lines(lines, keep_state_for), write, os.path.join(out_dir, "checkpoint"))
+    run_to_end(lines, _on_first_parsed(out_dir, keep_days, handle), os.path.join(out_dir, "checkpoint"))
     return path
 
 
@@ -174,38 +175,38 @@ def read_quarter_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def late_lines(lines: DataFrame, out_dir: str, days: int = 90, keep_state_for: str = DEFAULT_STATE_RETENTION) -> str:
+def late_lines(lines: DataFrame, out_dir: str, days: int = 90, keep_days: int = DEFAULT_KEEP_DAYS) -> str:
     """Flag first-delivered lines received more than ``days`` before their
     file was loaded."""
     path = os.path.join(out_dir, "late")
-    flagged = (
-        _parsed_first_lines(lines, keep_state_for)
-        .select(
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        flagged = batch.select(
             "file_name",
             "line_no",
             "loaded_at",
             F.col("fda_first_received_report_date").alias("received_date"),
             F.datediff(utc_date("loaded_at"), "fda_first_received_report_date").alias("days_late"),
-        )
-        .where(F.col("days_late") > days)
-    )
-    run_to_end(flagged, batch_folder_sink(path), os.path.join(out_dir, "checkpoint"))
+        ).where(F.col("days_late") > days)
+        batch_folder_sink(path)(flagged, batch_id)
+
+    run_to_end(lines, _on_first_parsed(out_dir, keep_days, handle), os.path.join(out_dir, "checkpoint"))
     return path
 
 
-def daily_code_counts(lines: DataFrame, out_dir: str, keep_state_for: str = DEFAULT_STATE_RETENTION) -> str:
+def daily_code_counts(lines: DataFrame, out_dir: str, keep_days: int = DEFAULT_KEEP_DAYS) -> str:
     """Running count of lines per product code in one-day windows of load
     time.  Each micro-batch stores its window counts; reading sums them."""
     path = os.path.join(out_dir, "partials")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(F.window("loaded_at", "1 day").alias("w"), "product_code").agg(
             F.count(F.lit(1)).alias("n_lines")
         )
         out = counts.select(utc_date(F.col("w.start")).alias("load_date"), "product_code", "n_lines")
         batch_folder_sink(path)(out, batch_id)
 
-    run_to_end(_parsed_first_lines(lines, keep_state_for), write, os.path.join(out_dir, "checkpoint"))
+    run_to_end(lines, _on_first_parsed(out_dir, keep_days, handle), os.path.join(out_dir, "checkpoint"))
     return path
 
 
