@@ -149,9 +149,11 @@ def term_variants(rows: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def approx_cardinalities(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values (HyperLogLog++, relative standard
-    deviation ``rsd``) and exact null counts of every column, in one scan."""
+def approx_cardinalities(rows: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct non-null values (HyperLogLog++) and exact null
+    counts of every column, in one scan.  ``rsd`` 0.02 selects 4,096
+    registers per column (standard error about 1.6 %), so a 5 % bound holds
+    at about three standard errors while the sketches stay small."""
     cols = rows.columns
     aggs = []
     for c in cols:
@@ -166,7 +168,7 @@ def approx_cardinalities(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     return wide.select(F.explode(pairs).alias("p")).select("p.*")
 
 
-def approx_distinct_per_group(rows: DataFrame, group: str, col: str, name: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_per_group(rows: DataFrame, group: str, col: str, name: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct ``col`` values per ``group`` value."""
     return rows.groupBy(group).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
 
