@@ -406,7 +406,7 @@ def geography_report_pack(spark: SparkSession, data_dir: str, out_dir: str | Non
     summary = []
     for name in REPORT_PACK:
         path = os.path.join(out_dir, name)
-        stored = write_table(results[name].coalesce(1), path)
+        stored = write_table(results[name], path)
         summary.append((name, stored.count(), path))
     for n in ("continents", "regions", "languages"):
         t[n].unpersist()

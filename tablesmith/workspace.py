@@ -52,9 +52,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared folder, so later jobs read fixed rows even if an executor is
-    lost and nondeterministic steps (sampled range bounds, row numbering)
-    are not recomputed differently."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once and cut its lineage: the rows are written as a
+    Parquet table in the shared folder and read back.  Later jobs read fixed
+    rows even if an executor is lost, and nondeterministic steps (sampled
+    range bounds, row positions) are never recomputed differently.  Parquet
+    is written and read column-wise, which is cheaper than an RDD
+    checkpoint of the same rows."""
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
