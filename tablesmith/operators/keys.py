@@ -40,7 +40,8 @@ def assign_ids(
     otherwise tied rows get adjacent ids in an unspecified order."""
     spark = df.sparkSession
     sort = _sort_cols(order_by)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # at least as many ranges as the input has partitions, so range size follows the data
+    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     tagged = (
         df.repartitionByRange(n_parts, *sort)
         .sortWithinPartitions(*sort)

@@ -138,29 +138,33 @@ def staging_append_batches(spark: SparkSession, data_dir: str, target: str | Non
 # Report upsert
 # --------------------------------------------------------------------------
 
-# Number of report-id buckets a merged staging table is partitioned into.
+# Report-id hash buckets of a merged staging table.
 MERGE_BUCKETS = 64
 
 
-def _bucket(col: str = "report_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(MERGE_BUCKETS)).cast("int")
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("report_id")), F.lit(buckets)).cast("int")
 
 
-def merge_reports(spark: SparkSession, base: DataFrame, lines: DataFrame, target: str) -> DataFrame:
+def merge_reports(
+    spark: SparkSession, base: DataFrame, lines: DataFrame, target: str, buckets: int = MERGE_BUCKETS
+) -> DataFrame:
     """Upsert delivered reports into the staging table at ``target``: each
     delivered report id's rows are replaced by the rows of its latest
     delivery.
 
-    The table is partitioned by a hash bucket of report_id, and only the
-    buckets holding a delivered report are rewritten (dynamic partition
-    overwrite); the others are not touched.  Rerunning with the same
-    deliveries rewrites the same buckets with the same rows."""
+    The table is partitioned by a hash bucket of report_id, so a report's
+    old and new rows always share a partition, and only the buckets holding
+    a delivered report are rewritten (dynamic partition overwrite); the
+    others are left as they are.  Size ``buckets`` so that one bucket is a
+    comfortable rewrite unit.  Rerunning with the same deliveries rewrites
+    the same buckets with the same rows."""
     rows_path = os.path.join(target, "rows")
     if not _exists(spark, rows_path):
-        base.withColumn("bucket", _bucket()).write.partitionBy("bucket").parquet(rows_path)
+        base.withColumn("bucket", _bucket(buckets)).write.partitionBy("bucket").parquet(rows_path)
     current = spark.read.parquet(rows_path)
     delivered = dl.latest_delivery_rows(dl.accepted(dl.parse_lines(lines))).select(*STAGING_COLUMNS)
-    delivered = delivered.withColumn("bucket", _bucket())
+    delivered = delivered.withColumn("bucket", _bucket(buckets))
     ids = delivered.select("report_id", "bucket").distinct()
     touched = ids.select("bucket").distinct()
     kept = (
