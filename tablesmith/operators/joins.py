@@ -16,23 +16,36 @@ from pyspark.sql import types as T
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """An upper estimate of the in-memory size of ``df``: text bytes plus
-    eight bytes per other value, plus a per-row overhead."""
-    parts = [F.count(F.lit(1)).alias("rows")]
+def text_bytes(df: DataFrame):
+    """(column expression summing the text bytes of a row, bytes of its other values)."""
+    text = F.lit(0).cast("long")
     fixed = 0
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):
-            parts.append(F.sum(F.octet_length(f.name)).alias(f"b_{len(parts)}"))
+            text = text + F.coalesce(F.octet_length(f.name), F.lit(0)).cast("long")
         else:
             fixed += 8
-    row = df.agg(*parts).first()
-    text = sum(v or 0 for k, v in row.asDict().items() if k != "rows")
-    return text + row["rows"] * (fixed + 24)
+    return text, fixed
+
 
+def size_estimate(rows: int, text: int, fixed: int) -> int:
+    """Text bytes plus eight bytes per other value, plus a per-row overhead."""
+    return text + rows * (fixed + 24)
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its measured size is at most ``max_bytes``,
-    else ``df`` unchanged.  Measuring runs one aggregation over ``df``, so
-    pass a materialized table."""
-    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
+
+def measured_bytes(df: DataFrame) -> int:
+    """An upper estimate of the in-memory size of ``df`` (one aggregation)."""
+    text, fixed = text_bytes(df)
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(text).alias("text")).first()
+    return size_estimate(row["rows"], row["text"] or 0, fixed)
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES, known_bytes: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when its size is at most ``max_bytes``, else ``df``
+    unchanged.  The size is ``known_bytes`` when given (or recorded on the
+    DataFrame by the job that built it), else measured with one aggregation,
+    so pass a materialized table."""
+    size = known_bytes if known_bytes is not None else getattr(df, "size_bytes", None)
+    if size is None:
+        size = measured_bytes(df)
+    return F.broadcast(df) if size <= max_bytes else df

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import materialize
+from .joins import size_estimate, text_bytes
 
 
 def _sort_cols(order_by: list[Column | str]) -> list[Column]:
@@ -49,18 +50,27 @@ def assign_ids(
         .withColumn("__pos", F.monotonically_increasing_id())
     )
     tagged = materialize(tagged)
-    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("n"), F.min("__pos").alias("lo")).collect()
+    text, fixed = text_bytes(df)
+    counts = (
+        tagged.groupBy("__pid")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("__pos").alias("lo"), F.sum(text).alias("text"))
+        .collect()
+    )
+    size = size_estimate(sum(r["n"] for r in counts), sum(r["text"] or 0 for r in counts), fixed + 8)
     counts = sorted((r["__pid"], r["n"], r["lo"]) for r in counts)
     before = [0, *accumulate(n for _, n, _ in counts)][:-1]
     offsets = spark.createDataFrame(
         [(pid, start + off - lo) for (pid, _, lo), off in zip(counts, before)], "__pid int, __base long"
     )
     # one row per partition: a bounded table, safe to broadcast
-    return (
+    numbered = (
         tagged.join(F.broadcast(offsets), "__pid")
         .withColumn(name, F.col("__base") + F.col("__pos"))
         .drop("__pid", "__pos", "__base")
     )
+    # the size measured while counting, for later broadcast decisions
+    numbered.size_bytes = size
+    return numbered
 
 
 def max_id(df: DataFrame, name: str) -> int:

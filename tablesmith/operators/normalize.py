@@ -43,14 +43,19 @@ def extract_lookup(df: DataFrame, key: list[str], attrs: list[str], sample: int
 def extract_dimension(df: DataFrame, cols: list[str], id_name: str, order_by: list[Column | str] | None = None) -> DataFrame:
     """One row per distinct combination of ``cols`` (NULL a value) with a
     dense id from 1 in the order of ``order_by`` (default ``cols``, NULLs last)."""
-    return assign_ids(df.select(*cols).distinct(), order_by or cols, id_name).select(id_name, *cols)
+    numbered = assign_ids(df.select(*cols).distinct(), order_by or cols, id_name)
+    dim = numbered.select(id_name, *cols)
+    dim.size_bytes = numbered.size_bytes
+    return dim
 
 
 def attach_ids(facts: DataFrame, dim: DataFrame, keys: list[str], id_name: str) -> DataFrame:
     """Add the dimension id to each fact row by its natural key, matching
     NULL to NULL so no row is lost.  The dimension is broadcast only if
     measured small; pass a materialized dimension."""
-    d = broadcast_if_small(dim.select(id_name, *[F.col(k).alias(f"__d_{k}") for k in keys]))
+    d = broadcast_if_small(
+        dim.select(id_name, *[F.col(k).alias(f"__d_{k}") for k in keys]), known_bytes=getattr(dim, "size_bytes", None)
+    )
     cond = null_safe_join_cond(facts, d, keys, [f"__d_{k}" for k in keys])
     return facts.join(d, cond, "inner").drop(*[f"__d_{k}" for k in keys])
 
@@ -61,7 +66,9 @@ def extract_multivalued(
     """Split a list column into a dictionary (value_id, value_name) numbered
     in binary order, and a bridge (id_col, value_id) of distinct pairs."""
     exploded = df.select(id_col, F.explode(F.array_distinct(split_list(list_col, sep))).alias(value_name))
-    values = assign_ids(exploded.select(value_name).distinct(), [value_name], value_id).select(value_id, value_name)
+    numbered = assign_ids(exploded.select(value_name).distinct(), [value_name], value_id)
+    values = numbered.select(value_id, value_name)
+    values.size_bytes = numbered.size_bytes
     lookup = broadcast_if_small(values)
     bridge = exploded.join(lookup, value_name).select(id_col, value_id)
     return values, bridge
