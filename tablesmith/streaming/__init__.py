@@ -1,0 +1 @@
+"""Structured Streaming jobs over delivered lines landing as files."""
