@@ -196,13 +196,24 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = labels.join(small, F.col("label") == F.col("node"), "left").select("id", F.coalesce("to", "label").alias("label"))
         ends = edges.join(small, F.col("a") == F.col("node")).select(F.col("to").alias("a"), "b").join(small, F.col("b") == F.col("node")).select("a", F.col("to").alias("b"))
         edges = materialize(ends.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        labels = materialize(labels)
         if edges.isEmpty():
             break
+    labels = materialize(labels)
     least = labels.groupBy("label").agg(F.min("id").alias("component"))
     return materialize(labels.join(broadcast_if_small(least), "label").select("id", "component"))
 
 
+def _join_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (id, component) after further ``links`` between its components."""
+    if links.isEmpty():
+        return found
+    of = broadcast_if_small(found)
+    ends = links.join(of, F.col("a") == F.col("id"), "left").select(F.coalesce("component", "a").alias("a"), "b").join(of, F.col("b") == F.col("id"), "left").select("a", F.coalesce("component", "b").alias("b"))
+    joined = connected_components(materialize(ends)).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    alone = joined.select(F.col("component").alias("id"), "component").join(found.select("id"), "id", "left_anti")
+    return materialize(found.unionByName(alone).join(broadcast_if_small(joined), "component", "left").select("id", F.coalesce("joined", "component").alias("component")))
+
+
 def _common_shingles(firsts: DataFrame, common: int, most: int) -> np.ndarray:
     """Shingles of more than ``common`` documents, the ``most`` frequent at
     most, sorted.  They settle the order only, so the bound costs no links."""
@@ -211,6 +222,16 @@ def _common_shingles(firsts: DataFrame, common: int, most: int) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _merge_groups(groups: DataFrame, times: int = 2) -> DataFrame:
+    """leader and id, after groups have joined the group that their leader
+    has its first leader in.  Near copies, whose shingles name several
+    leaders, so end up in one or two groups instead of many."""
+    for _ in range(times):
+        first = materialize(groups.groupBy(F.col("id").alias("leader")).agg(F.min("lead").alias("first")))
+        groups = materialize(groups.join(broadcast_if_small(first), groups["lead.id"] == first["leader"]).select(F.col("first").alias("lead"), "id").distinct())
+    return groups.select(F.col("lead.id").alias("leader"), "id")
+
+
 def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, percent: int = 85, common: int = COMMON_DOCUMENTS, cell_documents: int = CELL_DOCUMENTS) -> DataFrame:
     """``id_col``, n_shingles and component_id of every row of ``docs``.
 
@@ -261,8 +282,8 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     enough = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 25))
     likely = materialize(meeting.groupBy("id", "n").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= enough).select("id"))
     left = meeting.join(broadcast_if_small(likely), "id", "left_semi")
-    leaders = left.groupBy("shingle").agg(F.min(F.struct("n", "id")).alias("lead"), F.count(F.lit(1)).alias("k")).where("k > 1").select("shingle", F.col("lead.id").alias("leader"))
-    groups = materialize(left.join(leaders, "shingle").select("leader", "id").distinct())
+    leaders = left.groupBy("shingle").agg(F.min(F.struct("n", "id")).alias("lead"), F.count(F.lit(1)).alias("k")).where("k > 1").select("shingle", "lead")
+    groups = _merge_groups(materialize(left.join(leaders, "shingle").select("lead", "id").distinct()))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -292,7 +313,7 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         apart = known.where("component <> main").withColumn("i", row.cast("long")).withColumn("j", spread("cells")).select(cell(), "id", "component", F.lit(True).alias("probe"))
         others = known.withColumn("j", column.cast("long")).withColumn("i", spread("apart")).select(cell(), "id", "component", F.lit(False).alias("probe"))
         met = apart.union(others).groupBy("cell", "id").agg(F.first("component").alias("component"), F.max("probe").alias("probe"))
-        found = connected_components(links.union(_link_cells(met, sets, percent)))
+        found = _join_components(found, _link_cells(met, sets, percent))
 
     heads_of = classes.join(broadcast_if_small(found), classes["head"] == found["id"], "left").select("digest", F.coalesce("component", "head").alias("component"))
     rows = described.select("id", "n", "digest").join(heads_of, "digest", "left")
