@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
@@ -223,13 +223,25 @@ def _common_shingles(firsts: DataFrame, common: int, most: int) -> np.ndarray:
 
 
 def _merge_groups(groups: DataFrame, times: int = 2) -> DataFrame:
-    """leader and id, after groups have joined the group that their leader
-    has its first leader in.  Near copies, whose shingles name several
-    leaders, so end up in one or two groups instead of many."""
+    """``groups`` (lead, id, n, k) after each has joined the group that its
+    leader has its first leader in; k counts the shingles that brought a
+    document there.  Near copies, whose shingles name several leaders, so end
+    up in one or two groups instead of many."""
     for _ in range(times):
         first = materialize(groups.groupBy(F.col("id").alias("leader")).agg(F.min("lead").alias("first")))
-        groups = materialize(groups.join(broadcast_if_small(first), groups["lead.id"] == first["leader"]).select(F.col("first").alias("lead"), "id").distinct())
-    return groups.select(F.col("lead.id").alias("leader"), "id")
+        joined = groups.join(broadcast_if_small(first), groups["lead.id"] == first["leader"])
+        groups = materialize(joined.groupBy(F.col("first").alias("lead"), "id", "n").agg(F.sum("k").alias("k")))
+    return groups
+
+
+def _drop_chance_groups(groups: DataFrame, needed: Column) -> DataFrame:
+    """leader and id without the groups that a document is in by chance.
+
+    Similar documents share ``needed`` shingles or more.  If each gives up
+    fewer than half as many, one shared shingle is still left to both, so a
+    document leaves the groups that hold least of it up to that number."""
+    smallest_first = Window.partitionBy("id").orderBy("k", "lead").rowsBetween(Window.unboundedPreceding, 0)
+    return groups.withColumn("given_up", F.sum("k").over(smallest_first)).where(2 * F.col("given_up") > needed - 1).select(F.col("lead.id").alias("leader"), "id")
 
 
 def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, percent: int = 85, common: int = COMMON_DOCUMENTS, cell_documents: int = CELL_DOCUMENTS) -> DataFrame:
@@ -279,11 +291,12 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     beginnings = materialize(heads.mapInArrow(begin, "id long, n long, first array<long>").select("id", "n", F.explode("first").alias("shingle")))
     shared = beginnings.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("shingle")
     meeting = materialize(beginnings.join(shared, "shingle"))
-    enough = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 25))
-    likely = materialize(meeting.groupBy("id", "n").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= enough).select("id"))
+    needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 25))  # shared_needed as a column
+    likely = materialize(meeting.groupBy("id", "n").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= needed).select("id"))
     left = meeting.join(broadcast_if_small(likely), "id", "left_semi")
     leaders = left.groupBy("shingle").agg(F.min(F.struct("n", "id")).alias("lead"), F.count(F.lit(1)).alias("k")).where("k > 1").select("shingle", "lead")
-    groups = _merge_groups(materialize(left.join(leaders, "shingle").select("lead", "id").distinct()))
+    counted = left.join(leaders, "shingle").groupBy("lead", "id", "n").agg(F.count(F.lit(1)).alias("k"))
+    groups = materialize(_drop_chance_groups(_merge_groups(materialize(counted)), needed))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
