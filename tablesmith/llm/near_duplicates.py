@@ -290,7 +290,7 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = source.where("id is not null").join(copies, "id", "left_anti")
     beginnings = materialize(heads.mapInArrow(begin, "id long, n long, first array<long>").select("id", "n", F.explode("first").alias("shingle")))
     shared = beginnings.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("shingle")
-    meeting = materialize(beginnings.join(shared, "shingle"))
+    meeting = materialize(beginnings.join(broadcast_if_small(materialize(shared)), "shingle"))
     needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 25))  # shared_needed as a column
     likely = materialize(meeting.groupBy("id", "n").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= needed).select("id"))
     left = meeting.join(broadcast_if_small(likely), "id", "left_semi")
