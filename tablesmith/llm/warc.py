@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..sources.tables import read_table
 from ..workspace import materialize, run_dir
 
@@ -146,8 +147,9 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     id_type = pages.schema[id_col].dataType.simpleString()
     rows = pages.select(F.col(id_col).alias("_id"), F.coalesce(url_col, F.lit("")).alias("_url"), F.coalesce(payload_col, F.lit("")).cast("binary").alias("_payload")).withColumn("_digest", F.unhex(F.sha1("_payload")))
     groups = rows.where(F.length("_payload") >= min_revisit_bytes).groupBy("_digest").agg(F.max("_id").alias("_response"), F.min("_id").alias("_least")).where("_least < _response").select("_digest", "_response")
-    # Only digests of several pages are in ``groups``; adaptive execution splits the pages of a frequent one.
-    marked = rows.join(groups, "_digest", "left").select("_id", "_url", "_payload", F.when(F.col("_id") < F.col("_response"), F.col("_response")).alias("_refers_to"))
+    # Only digests of several pages are in ``groups``, so it is often small enough to spare the payloads a shuffle;
+    # otherwise adaptive execution splits the pages of a frequent digest.
+    marked = rows.join(broadcast_if_small(materialize(groups)), "_digest", "left").select("_id", "_url", "_payload", F.when(F.col("_id") < F.col("_response"), F.col("_response")).alias("_refers_to"))
     types = [pages.select(F.col(id_col)).schema[0].dataType]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
