@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.ages import age_in_years
 from ..functions.text import split_list
 from ..schemas import LIST_SEPARATOR, OUTCOMES_COLUMN, STAGING_COLUMNS, TERMS_COLUMN
-from ..workspace import materialize
+from ..workspace import materialize, run_dir
 from .joins import broadcast_if_small
 from .keys import assign_ids, extend_ids, null_safe_join_cond
 
@@ -27,16 +27,17 @@ class DependencyError(ValueError):
     """A functional dependency the model relies on does not hold."""
 
 
-def extract_lookup(df: DataFrame, key: list[str], attrs: list[str], sample: int = 20) -> DataFrame:
-    """One row per distinct ``key`` with its ``attrs``.  Fails, naming up to
-    ``sample`` offending keys, if a key has two different ``attrs`` values
+def extract_lookup(df: DataFrame, key: list[str], attrs: list[str]) -> DataFrame:
+    """One row per distinct ``key`` with its ``attrs``.  Fails, naming a table
+    of all offending keys, if a key has two different ``attrs`` values
     (NULL counted as a value); it never picks one."""
     pairs = df.select(*key, *attrs).distinct()
     bad = pairs.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    offenders = bad.limit(sample).collect()
-    if offenders:
-        shown = ", ".join(str(tuple(r[k] for k in key)) for r in offenders)
-        raise DependencyError(f"{key} does not determine {attrs}; offending keys include {shown}")
+    if not bad.isEmpty():
+        path = run_dir(df.sparkSession, "contradictory-keys")
+        bad.select(*key).write.parquet(path)
+        first = ", ".join(str(tuple(r)) for r in bad.select(*key).orderBy(*key).limit(20).collect())
+        raise DependencyError(f"{key} does not determine {attrs}; all offending keys are in {path}, the first are {first}")
     return pairs
 
 

@@ -170,7 +170,7 @@ def _minimal_transversals(complements: list[int], n_cols: int) -> list[int]:
     return minimal
 
 
-def minimal_keys(distinct_rows: DataFrame, cols: list[str], max_rounds: int = 64) -> DataFrame:
+def minimal_keys(distinct_rows: DataFrame, cols: list[str]) -> DataFrame:
     """Every minimal set of ``cols`` that identifies the distinct rows.
 
     Hybrid search: a column set is non-unique exactly when it lies inside
@@ -195,10 +195,8 @@ def minimal_keys(distinct_rows: DataFrame, cols: list[str], max_rounds: int = 64
     keys: set[int] = set()
     rows = distinct_rows.select(*cols)
     whole = F.struct(*[F.col(c) for c in cols])
-    for _ in range(max_rounds):
-        todo = [m for m in candidates if m not in keys]
-        if not todo:
-            break
+    # Every round rules out a column set or ends the search, and there are finitely many.
+    while todo := [m for m in candidates if m not in keys]:
         grouped = rows.groupingSets([mask_to_cols(m) for m in todo], *cols).agg(
             F.grouping_id().alias("gid"),
             F.count(F.lit(1)).alias("n"),
@@ -224,8 +222,6 @@ def minimal_keys(distinct_rows: DataFrame, cols: list[str], max_rounds: int = 64
         maximal = [a for a in agree_sets if not any(a != b and a & b == a for b in agree_sets)]
         candidates = _minimal_transversals([full ^ a for a in maximal], n)
         keys &= set(candidates)
-    else:
-        raise RuntimeError("key search did not converge")
     out = sorted(keys, key=lambda m: (bin(m).count("1"), -m))
     schema = T.StructType(
         [T.StructField("columns", T.ArrayType(T.StringType())), T.StructField("n_cols", T.IntegerType())]

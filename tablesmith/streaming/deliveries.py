@@ -7,15 +7,14 @@ Sinks are written from ``foreachBatch`` into one folder per micro-batch id
 (``.../batch_id=N``) with overwrite: a batch replayed after a failure
 rewrites its own folder, so with the query checkpoint every line lands
 exactly once.  Aggregated sinks store per-batch partial results and are
-summed when read; keyed sinks rewrite only the buckets they touch.
+summed when read, and upserted reports are chosen when read.
 
 Re-delivered files are dropped by keep-first de-duplication per
 (file_name, line_no): within a micro-batch the earliest load time wins (one
 aggregation), and lines already taken by earlier batches are removed by an
 anti-join against a store of seen line keys.  The store is partitioned by
-load day and only the last ``keep_days`` days before the batch are read, so
-the lookup is bounded by the retention, not by the stream's history; a
-file re-sent later than that would be taken again.
+a hash of the file name and a batch reads only the partitions of its own
+files, however long ago they were first delivered.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +29,7 @@ from ..functions.dates import quarter_label, utc_date
 from ..operators import deliveries as dl
 from ..plans.deliveries import DELIVERY_LOAD_SQL
 from ..schemas import DELIVERY_LINEAGE, DELIVERY_LINES, STAGING_COLUMNS
-from ..workspace import run_dir
+from ..workspace import is_folder, path_exists, run_dir
 
 def line_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
     """Delivered lines landing as Parquet files in ``folder`` (files whose
@@ -68,40 +66,39 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
 # Keep-first de-duplication of re-delivered lines
 # --------------------------------------------------------------------------
 
-DEFAULT_KEEP_DAYS = 90
+# Partitions of the store of seen lines.
+SEEN_BUCKETS = 256
 
 
-def take_first_deliveries(batch: DataFrame, batch_id: int, store: str, keep_days: int = DEFAULT_KEEP_DAYS) -> DataFrame:
+def take_first_deliveries(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     """The lines of one micro-batch not delivered before, each from its
     earliest load in the batch.  The lines are stored under
     ``store/lines/batch_id=N`` and their keys recorded in ``store/seen``
-    (partitioned by load day).  Returns the new lines as stored.
+    (partitioned by a hash of the file name).  Returns the new lines as stored.
 
     Replaying a batch ignores the keys the batch itself recorded, so it
     yields the same lines again."""
     spark = batch.sparkSession
     seen_path = os.path.join(store, "seen")
     first = dl.first_deliveries(batch)
-    lo = first.agg(F.min("loaded_at")).first()[0]
-    if lo is None:
-        return first.limit(0)
-    horizon = F.date_sub(utc_date(F.lit(lo)), keep_days)
-    try:
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(SEEN_BUCKETS)).cast("int")
+    new = first
+    if path_exists(spark, seen_path):
+        buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
         seen = (
-            spark.read.parquet(seen_path)
-            .where((F.col("load_date") >= horizon) & (F.col("batch_id") < batch_id))
+            spark.read.schema("file_name string, line_no long, batch_id long, bucket int")
+            .parquet(seen_path)
+            .where(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
             .select("file_name", "line_no")
         )
         new = first.join(seen, ["file_name", "line_no"], "left_anti")
-    except AnalysisException:
-        new = first
     staged = os.path.join(store, "lines", f"batch_id={batch_id}")
     new.write.mode("overwrite").parquet(staged)
     taken = spark.read.parquet(staged)
     (
-        taken.select("file_name", "line_no", utc_date("loaded_at").alias("load_date"), F.lit(batch_id).alias("batch_id"))
+        taken.select("file_name", "line_no", F.lit(batch_id).cast("long").alias("batch_id"), bucket.alias("bucket"))
         .write.mode("append")
-        .partitionBy("load_date")
+        .partitionBy("bucket")
         .parquet(seen_path)
     )
     return taken
@@ -128,27 +125,27 @@ def validate_deliveries(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     return staging_path, quarantine_path
 
 
-def dedup_lines(lines: DataFrame, out_dir: str, keep_days: int = DEFAULT_KEEP_DAYS) -> str:
+def dedup_lines(lines: DataFrame, out_dir: str) -> str:
     """Store each delivered line once, from its first delivery."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        take_first_deliveries(batch, batch_id, out_dir, keep_days)
+        take_first_deliveries(batch, batch_id, out_dir)
 
     run_to_end(lines, write, os.path.join(out_dir, "checkpoint"))
     return os.path.join(out_dir, "lines")
 
 
-def _on_first_parsed(out_dir: str, keep_days: int, handle: Callable[[DataFrame, int], None]):
+def _on_first_parsed(out_dir: str, handle: Callable[[DataFrame, int], None]):
     """A foreachBatch writer that hands the batch's first-delivered lines
     that parse to ``handle``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        handle(dl.accepted(dl.parse_lines(take_first_deliveries(batch, batch_id, out_dir, keep_days))), batch_id)
+        handle(dl.accepted(dl.parse_lines(take_first_deliveries(batch, batch_id, out_dir))), batch_id)
 
     return write
 
 
-def quarter_counts(lines: DataFrame, out_dir: str, keep_days: int = DEFAULT_KEEP_DAYS) -> str:
+def quarter_counts(lines: DataFrame, out_dir: str) -> str:
     """Running line and report counts per quarter of receipt and product
     type.  Each micro-batch stores its line counts per (quarter, type,
     report); reading sums the lines and counts the distinct reports, so
@@ -162,7 +159,7 @@ def quarter_counts(lines: DataFrame, out_dir: str, keep_days: int = DEFAULT_KEEP
         partial = keyed.groupBy("quarter", "product_type", "report_id").agg(F.count(F.lit(1)).alias("n_lines"))
         batch_folder_sink(path)(partial, batch_id)
 
-    run_to_end(lines, _on_first_parsed(out_dir, keep_days, handle), os.path.join(out_dir, "checkpoint"))
+    run_to_end(lines, _on_first_parsed(out_dir, handle), os.path.join(out_dir, "checkpoint"))
     return path
 
 
@@ -175,7 +172,7 @@ def read_quarter_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def late_lines(lines: DataFrame, out_dir: str, days: int = 90, keep_days: int = DEFAULT_KEEP_DAYS) -> str:
+def late_lines(lines: DataFrame, out_dir: str, days: int = 90) -> str:
     """Flag first-delivered lines received more than ``days`` before their
     file was loaded."""
     path = os.path.join(out_dir, "late")
@@ -190,11 +187,11 @@ def late_lines(lines: DataFrame, out_dir: str, days: int = 90, keep_days: int =
         ).where(F.col("days_late") > days)
         batch_folder_sink(path)(flagged, batch_id)
 
-    run_to_end(lines, _on_first_parsed(out_dir, keep_days, handle), os.path.join(out_dir, "checkpoint"))
+    run_to_end(lines, _on_first_parsed(out_dir, handle), os.path.join(out_dir, "checkpoint"))
     return path
 
 
-def daily_code_counts(lines: DataFrame, out_dir: str, keep_days: int = DEFAULT_KEEP_DAYS) -> str:
+def daily_code_counts(lines: DataFrame, out_dir: str) -> str:
     """Running count of lines per product code in one-day windows of load
     time.  Each micro-batch stores its window counts; reading sums them."""
     path = os.path.join(out_dir, "partials")
@@ -206,7 +203,7 @@ def daily_code_counts(lines: DataFrame, out_dir: str, keep_days: int = DEFAULT_K
         out = counts.select(utc_date(F.col("w.start")).alias("load_date"), "product_code", "n_lines")
         batch_folder_sink(path)(out, batch_id)
 
-    run_to_end(lines, _on_first_parsed(out_dir, keep_days, handle), os.path.join(out_dir, "checkpoint"))
+    run_to_end(lines, _on_first_parsed(out_dir, handle), os.path.join(out_dir, "checkpoint"))
     return path
 
 
@@ -216,71 +213,35 @@ def read_daily_code_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Report-id buckets of the upserted report table.
-REPORT_BUCKETS = 64
-
-
 def report_upsert(lines: DataFrame, out_dir: str) -> str:
-    """Keep the latest delivered version of every report in a table
-    partitioned by a hash bucket of report_id.
-
-    Each micro-batch finds, per report, its latest delivery in the batch,
-    compares it with the stored version and rewrites only the buckets
-    holding a report that changed (dynamic partition overwrite).  A newer
-    delivery replaces all earlier rows of the report; an older one arriving
-    later does not.  Replaying a batch rewrites the same rows."""
+    """Store the typed lines of every delivery, one folder for each
+    micro-batch.  A batch writes its own lines only and rewrites its own folder
+    when it is replayed; ``read_reports`` picks the version that counts."""
     table = os.path.join(out_dir, "reports")
-    spark = lines.sparkSession
-
-    def bucket():
-        return F.pmod(F.xxhash64("report_id"), F.lit(REPORT_BUCKETS)).cast("int")
+    store = batch_folder_sink(table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        incoming = dl.latest_delivery_rows(dl.accepted(dl.parse_lines(batch))).select(
-            *STAGING_COLUMNS, "file_name", "loaded_at"
-        ).withColumn("bucket", bucket())
-        versions = incoming.groupBy("report_id").agg(F.max(F.struct("loaded_at", "file_name")).alias("v"))
-        try:
-            stored = spark.read.parquet(table)
-        except Exception:
-            stored = None
-        if stored is None:
-            winners = incoming
-            kept = None
-        else:
-            old_versions = stored.groupBy("report_id").agg(F.max(F.struct("loaded_at", "file_name")).alias("ov"))
-            newer = versions.join(old_versions, "report_id", "left").where(
-                F.col("ov").isNull() | (F.col("v") >= F.col("ov"))
-            ).select("report_id")
-            winners = incoming.join(newer, "report_id", "left_semi")
-            touched = winners.select("bucket").distinct()
-            kept = (
-                stored.join(F.broadcast(touched), "bucket", "left_semi")
-                .join(newer, "report_id", "left_anti")
-                .select(*winners.columns)
-            )
-        merged = winners if kept is None else kept.unionByName(winners)
-        staged = os.path.join(out_dir, "pending", f"batch_id={batch_id}")
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
+        store(dl.accepted(dl.parse_lines(batch)), batch_id)
 
     run_to_end(lines, write, os.path.join(out_dir, "checkpoint"))
     return table
 
 
+def read_reports(spark: SparkSession, table: str) -> DataFrame:
+    """Each report as of its latest delivery, also where that delivery
+    arrived in several micro-batches or after a later one."""
+    return dl.latest_delivery_rows(spark.read.parquet(table)).select(*STAGING_COLUMNS, "file_name", "loaded_at")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a data folder: the delivered lines table read as a stream
 # --------------------------------------------------------------------------
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_stream(spark, data_dir, "delivery_lines.parquet")
+    """The table as a stream, whether it is one file or a folder of part files."""
+    path = os.path.join(data_dir, "delivery_lines.parquet")
+    return line_stream(spark, path) if is_folder(spark, path) else line_stream(spark, data_dir, "delivery_lines.parquet")
 
 
 def stream_delivery_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -314,7 +275,7 @@ def stream_report_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     """The latest delivered version of every report."""
     out_dir = out_dir or run_dir(spark, "stream_report_upsert")
     table = report_upsert(_lines(spark, data_dir), out_dir)
-    return spark.read.parquet(table).select(*STAGING_COLUMNS, "file_name", "loaded_at")
+    return read_reports(spark, table)
 
 
 def stream_daily_code_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

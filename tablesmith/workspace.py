@@ -62,3 +62,18 @@ def materialize(df: DataFrame) -> DataFrame:
     path = os.path.join(shared_dir(spark), "materialized", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _path(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _path(spark, path)
+    return fs.exists(jpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _path(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()

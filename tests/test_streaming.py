@@ -4,12 +4,14 @@ repeats a line."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablesmith.schemas import DELIVERY_LINES
 from tablesmith.streaming import deliveries as st
 
 from .conftest import assert_same_rows, duck_rows, spark_rows
@@ -60,3 +62,35 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
         st.dedup_lines(st.line_stream(spark, stepwise + "/*", "*.parquet", files_per_batch=2), out)
     got = spark_rows(spark.read.parquet(os.path.join(out, "lines")).drop("batch_id"))
     assert_same_rows(got, expected)
+
+
+def _lines_of(spark, rows):
+    """Made-up delivered lines: (file, line, loaded, report id, product)."""
+    fields = ["2023-01-05", None, "2023-01-01", "SUSPECT", None, "09", "Milk", "60", "year(s)", "Female", "RASH", "Other"]
+    made = []
+    for file_name, line_no, loaded, report, product in rows:
+        values = list(fields)
+        values[1], values[4] = report, product
+        made.append((file_name, line_no, datetime.datetime.fromisoformat(loaded), *values))
+    return spark.createDataFrame(made, DELIVERY_LINES.struct)
+
+
+def test_late_resends_and_split_deliveries(spark, tmp_path):
+    batches = [
+        [("a.csv", 2, "2023-02-01", "R1", "A"), ("b.csv", 2, "2023-02-02", "R2", "old")],
+        [("a.csv", 3, "2023-02-01", "R1", "B"), ("c.csv", 2, "2023-03-01", "R2", "new")],
+        [("a.csv", 2, "2024-02-01", "R9", "A")],
+    ]
+    landing = tmp_path / "delivery_lines.parquet"
+    for i, rows in enumerate(batches):
+        _lines_of(spark, rows).coalesce(1).write.mode("append").parquet(str(landing))
+        stream = lambda: st.line_stream(spark, str(landing))
+        reports = st.report_upsert(stream(), str(tmp_path / "reports"))
+        lines = st.dedup_lines(stream(), str(tmp_path / "dedup"))
+        if i == 1:
+            got = st.read_reports(spark, reports).select("report_id", "product").collect()
+            assert sorted(map(tuple, got)) == [("R1", "A"), ("R1", "B"), ("R2", "new")]
+    # A line sent again a year later adds nothing.
+    assert spark.read.parquet(lines).count() == 4
+    # The table may be a folder of part files.
+    assert st.stream_file_dedup(spark, str(tmp_path)).count() == 4
