@@ -37,19 +37,58 @@ COMMON_DOCUMENTS = 50
 COMMON_SHINGLES = 1_000_000
 CELL_DOCUMENTS = 400
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_MIX), -1, 1 << 64))
+_BLOCK = 1 << 16
+_UP, _DOWN = (np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(_BLOCK, f)])) for f in (_MIX, _INVERSE))
+#: A number for each byte, the same for A-Z and a-z.
+_BYTES = np.array([xxhash.xxh3_64_intdigest(bytes([i]).lower()) for i in range(256)], np.uint64)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of every word: the sum of its bytes' numbers, each times
+    a power of an odd factor for its place in the word."""
+    text = np.frombuffer(b" " + data + b" ", np.uint8)
+    space = _SPACE[text]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    if len(text) <= _BLOCK:
+        sums = np.cumsum(_BYTES[text] * _UP[: len(text)])
+        return (sums[ends - 1] - sums[starts - 1]) * _DOWN[starts]
+    hashes, at = [], 0
+    while at < len(starts):  # long texts go by blocks of whole words
+        upto = max(int(np.searchsorted(ends, starts[at] + _BLOCK - 2)), at + 1)
+        part = text[starts[at] : ends[upto - 1]].tobytes()
+        hashes.append(word_hashes(part) if len(part) <= _BLOCK - 2 else np.array([xxhash.xxh3_64_intdigest(part.lower())], np.uint64))
+        at = upto
+    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
 
 
 def shingle_set(data: bytes | None, width: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of ``width`` words; a
     shorter text is one shingle.  A-Z count as a-z."""
-    words = (data or b"").lower().split()
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    h = word_hashes(data or b"")
     n = max(len(h) - width + 1, min(len(h), 1))
     s = np.zeros(n, np.uint64)
     for k in range(min(width, len(h))):
         s = (s ^ h[k : k + n]) * _MIX
         s ^= s >> np.uint64(31)
-    return np.unique(s)
+    s.sort()
+    return s[np.concatenate([[True], s[1:] != s[:-1]])] if n else s
+
+
+def rare_first(s: np.ndarray, common: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` elements of the sorted set ``s`` once those in the
+    sorted list ``common`` have been put last."""
+    if not len(common):
+        return s[:n]
+    for look in (2 * n, len(s)):
+        part = s[:look]
+        is_late = common[np.minimum(np.searchsorted(common, part), len(common) - 1)] == part
+        early = part[~is_late]
+        if len(early) >= n:
+            return early[:n]
+    return np.concatenate([early, part[is_late]])[:n]
 
 
 def common_needed(n: int, percent: int) -> int:
@@ -76,24 +115,27 @@ class PrefixTree:
         padded = np.full((len(sets), depth * step), n_codes, np.int32)
         for i, s in enumerate(sets):
             padded[i, : len(s)] = s
-        self.levels, node = [], np.zeros(len(sets), np.int64)
+        self.levels, self.paths, node = [], [], np.zeros(len(sets), np.int64)
         for k in range(depth):
             part = padded[:, k * step : (k + 1) * step]
-            keys = np.ascontiguousarray(np.column_stack([node.astype(np.int32), part])).view([("", np.int32)] * (step + 1)).ravel()
+            keys = np.ascontiguousarray(np.column_stack([node.astype(np.int32), part])).view(np.dtype((np.void, 4 * (step + 1)))).ravel()
             _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
             longest, shortest = np.zeros(len(first), np.int64), np.full(len(first), 1 << 40)
             np.maximum.at(longest, inverse, self.sizes)
             np.minimum.at(shortest, inverse, self.sizes)
             self.levels.append((node[first], part[first], np.maximum(longest - (k + 1) * step, 0), shortest))
+            self.paths.append(inverse)
             node = inverse
-        self.leaf = node
 
-    def similar(self, held: np.ndarray, size: int, percent: int) -> np.ndarray:
+    def similar(self, held: np.ndarray, size: int, percent: int, among: np.ndarray) -> np.ndarray:
         """Indexes of the stored sets similar to a set of ``size`` elements,
-        given as flags over all codes."""
+        given as flags over all codes.  Only the sets flagged in ``among`` are
+        looked for."""
         overlap, alive = np.zeros(1, np.int64), np.ones(1, bool)
-        for parent, part, remaining, shortest in self.levels:
-            live = np.flatnonzero(alive[parent])
+        for path, (parent, part, remaining, shortest) in zip(self.paths, self.levels):
+            asked = np.zeros(len(parent), bool)
+            asked[path[among]] = True
+            live = np.flatnonzero(alive[parent] & asked)
             if not len(live):
                 return live
             reached, still = np.zeros(len(parent), np.int64), np.zeros(len(parent), bool)
@@ -101,45 +143,30 @@ class PrefixTree:
             best = reached[live] + remaining[live]
             still[live] = (100 + percent) * best >= percent * (size + shortest[live])
             overlap, alive = reached, still
-        shared = overlap[self.leaf]
-        return np.flatnonzero(alive[self.leaf] & (100 * shared >= percent * (size + self.sizes - shared)))
+        shared = overlap[path]
+        return np.flatnonzero(among & alive[path] & (100 * shared >= percent * (size + self.sizes - shared)))
 
 
 def link_sets(ids: list, sets: list[np.ndarray], component: list, probe: list[bool], percent: int) -> list[tuple]:
     """Links between sets of different components, as a spanning forest.  Of
     each pair at least one must be a ``probe``."""
-    root = {c: c for c in component}
-
-    def find(c):
-        while root[c] != c:
-            root[c] = c = root[root[c]]
-        return c
-
-    links = []
-
-    def link(i: int, j: int) -> None:
-        a, b = find(component[i]), find(component[j])
-        if a != b:
-            root[a] = b
-            links.append((ids[i], ids[j]))
-
-    if len(sets) <= 4:
-        for i in range(len(sets)):
-            for j in range(i):
-                if (probe[i] or probe[j]) and find(component[i]) != find(component[j]):
-                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
-                        link(i, j)
-        return links
     codes, inverse = np.unique(np.concatenate(sets), return_inverse=True)
     coded = np.split(inverse, np.cumsum([len(s) for s in sets])[:-1])
     tree, held = PrefixTree(coded, len(codes)), np.zeros(len(codes) + 1, bool)
-    for i, s in enumerate(coded):
-        if probe[i]:
-            held[s] = True
-            for j in tree.similar(held, len(s), percent):
-                link(i, int(j))
-            held[s] = False
+    label = np.unique(np.array(component), return_inverse=True)[1]
+    waiting = np.ones(len(sets), bool)
+    links = []
+    for i in np.flatnonzero(probe):
+        waiting[i] = False
+        among = waiting & (label != label[i])
+        if not among.any():
+            continue
+        held[coded[i]] = True
+        for j in tree.similar(held, len(coded[i]), percent, among):
+            if label[j] != label[i]:
+                label[label == label[j]] = label[i]
+                links.append((ids[i], ids[j]))
+        held[coded[i]] = False
     return links
 
 
@@ -162,8 +189,16 @@ def _groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
-def _link_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within cells.  ``members`` has cell (long), id, component and probe."""
+def _link_cells(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links within cells.  ``members`` has cell (long), id, component and
+    probe.  Sets are made from ``texts`` where they are needed, so they are
+    sent once, to their cells, and never stored."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([shingle_set(t.as_py(), width).tobytes() for t in part.column(1)], pa.binary())], ["id", "shingles"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
@@ -173,7 +208,10 @@ def _link_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 found += link_sets(ids, [np.frombuffer(s, np.uint64) for s in shingles], component, probe, percent)
         yield pa.RecordBatch.from_arrays([pa.array((x[i] for x in found), pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    rows = members.join(sets, "id").select("cell", "id", "component", "probe", "shingles")
+    members = materialize(members)
+    asked = broadcast_if_small(materialize(members.select("id").distinct()))
+    sets = texts.join(asked, "id", "left_semi").mapInArrow(spell, "id long, shingles binary")
+    rows = sets.join(broadcast_if_small(members), "id").select("cell", "id", "component", "probe", "shingles")
     return materialize(rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long"))
 
 
@@ -278,16 +316,13 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 sizes, firsts = [], []
                 for t in part.column(1):
                     s = shingle_set(t.as_py(), width)
-                    n = beginning(len(s), percent)
-                    if len(common_ones):
-                        place = np.minimum(np.searchsorted(common_ones, s), len(common_ones) - 1)
-                        is_late = common_ones[place] == s
-                        s = np.concatenate([s[~is_late], s[is_late]])
                     sizes.append(len(s))
-                    firsts.append(s[:n].view(np.int64))
+                    firsts.append(rare_first(s, common_ones, beginning(len(s), percent)).view(np.int64))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))], ["id", "n", "first"])
 
     heads = source.where("id is not null").join(copies, "id", "left_anti")
+    if not described.where("id is not null").groupBy("id").count().where("count > 1").isEmpty():
+        heads = materialize(heads.dropDuplicates(["id"]))
     beginnings = materialize(heads.mapInArrow(begin, "id long, n long, first array<long>").select("id", "n", F.explode("first").alias("shingle")))
     shared = beginnings.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("shingle")
     meeting = materialize(beginnings.join(broadcast_if_small(materialize(shared)), "shingle"))
@@ -298,20 +333,11 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counted = left.join(leaders, "shingle").groupBy("lead", "id", "n").agg(F.count(F.lit(1)).alias("k"))
     groups = materialize(_drop_chance_groups(_merge_groups(materialize(counted)), needed))
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([shingle_set(t.as_py(), width).tobytes() for t in part.column(1)], pa.binary())], ["id", "shingles"])
-
-    grouped = broadcast_if_small(materialize(groups.select("id").distinct()))
-    sets = materialize(heads.join(grouped, "id", "left_semi").mapInArrow(spell, "id long, shingles binary").dropDuplicates(["id"]))
-
     sizes = groups.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / cell_documents).alias("cells"))
     dealt = materialize(groups.join(broadcast_if_small(materialize(sizes)), "leader"))
     deal = F.pmod(F.xxhash64("id", "leader"), F.col("cells"))
     first_cells = dealt.select(F.xxhash64("leader", deal).alias("cell"), "id", F.col("id").alias("component"), F.lit(True).alias("probe"))
-    links = _link_cells(first_cells, sets, percent)
+    links = _link_cells(first_cells, heads, width, percent)
     found = connected_components(links)
 
     # Groups of several cells: whoever is apart from the main component meets everybody.
@@ -326,7 +352,7 @@ def group_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         apart = known.where("component <> main").withColumn("i", row.cast("long")).withColumn("j", spread("cells")).select(cell(), "id", "component", F.lit(True).alias("probe"))
         others = known.withColumn("j", column.cast("long")).withColumn("i", spread("apart")).select(cell(), "id", "component", F.lit(False).alias("probe"))
         met = apart.union(others).groupBy("cell", "id").agg(F.first("component").alias("component"), F.max("probe").alias("probe"))
-        found = _join_components(found, _link_cells(met, sets, percent))
+        found = _join_components(found, _link_cells(met, heads, width, percent))
 
     heads_of = classes.join(broadcast_if_small(found), classes["head"] == found["id"], "left").select("digest", F.coalesce("component", "head").alias("component"))
     rows = described.select("id", "n", "digest").join(heads_of, "digest", "left")
