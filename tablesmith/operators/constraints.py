@@ -147,6 +147,37 @@ def flag_violations(
     return out.withColumn("violations", labels).drop(*helper)
 
 
+def count_violations(
+    df: DataFrame, spec: TableSpec, tables: dict[str, DataFrame], widths: bool = True, trim_trailing: bool = False
+) -> DataFrame:
+    """The number of rows that break each declared constraint, as (v,
+    n_violating_rows) with v = 'type:columns'.  Keys are counted per value and
+    summed, so no row is joined; the other constraints take one scan."""
+    parts = []
+    by_row = {}
+    for ctype, label, cols in constraint_list(spec, widths):
+        name = f"{ctype}:{label}"
+        if ctype == "not_null":
+            by_row[name] = F.col(cols[0]).isNull()
+            continue
+        if ctype == "width":
+            v = F.rtrim(F.col(cols[0])) if trim_trailing else F.col(cols[0])
+            by_row[name] = F.char_length(v) > spec.widths[cols[0]]
+            continue
+        if ctype == "primary_key":
+            bad = check_primary_key(df, cols)
+        elif ctype == "unique":
+            bad = check_unique(df, cols)
+        else:
+            fk = next(f for f in spec.foreign_keys if list(f.columns) == cols)
+            bad = check_foreign_key(df, cols, tables[fk.parent], list(fk.parent_columns))
+        parts.append(bad.agg(F.sum("n_rows").alias("n_violating_rows")).select(F.lit(name).alias("v"), "n_violating_rows"))
+    if by_row:
+        agg = df.agg(*[F.count_if(broken).alias(name) for name, broken in by_row.items()])
+        parts.append(agg.unpivot([], list(by_row), "v", "n_violating_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def constraint_report(model: Model, tables: dict[str, DataFrame], widths: bool = True, trim_trailing: bool = False) -> DataFrame:
     """One row per declared constraint of every table in ``model``:
     (table_name, constraint_type, columns, n_violating_rows), zero counts
@@ -154,13 +185,9 @@ def constraint_report(model: Model, tables: dict[str, DataFrame], widths: bool =
     parts = []
     declared = []
     for spec in model.tables:
-        flagged = flag_violations(tables[spec.name], spec, tables, widths, trim_trailing)
-        parts.append(
-            flagged.select(F.explode("violations").alias("v"))
-            .groupBy("v")
-            .agg(F.count(F.lit(1)).alias("n_violating_rows"))
-            .select(F.lit(spec.name).alias("table_name"), "v", "n_violating_rows")
-        )
+        if constraint_list(spec, widths):
+            counted = count_violations(tables[spec.name], spec, tables, widths, trim_trailing)
+            parts.append(counted.withColumn("table_name", F.lit(spec.name)))
         declared += [(spec.name, ctype, label, f"{ctype}:{label}") for ctype, label, _ in constraint_list(spec, widths)]
     spark = next(iter(tables.values())).sparkSession
     all_constraints = spark.createDataFrame(declared, "table_name string, constraint_type string, columns string, v string")

@@ -37,6 +37,14 @@ def test_odd_tables_have_violations(spark, odd):
     assert report.where("n_violating_rows > 0").count() > 0
 
 
+def test_violation_counts_equal_the_flagged_rows(spark, odd):
+    tables = q.geography_tables(spark, odd)
+    spec = next(s for s in q.GEOGRAPHY.tables if s.name == "country_stats")
+    flagged = cons.flag_violations(tables[spec.name], spec, tables).selectExpr("explode(violations) as v").groupBy("v").count()
+    counted = cons.count_violations(tables[spec.name], spec, tables).where("n_violating_rows > 0")
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, flagged.collect()))
+
+
 def test_planted_key_violations(spark):
     df = spark.createDataFrame(
         [(1, 2000), (1, 2000), (1, 2001), (None, 2000), (None, 2000), (2, None)], "country_id long, year int"
