@@ -18,9 +18,9 @@ AGE_UNITS = [
 ]
 
 
-def age_in_years(age: Column | str = "patient_age", unit: Column | str = "age_units") -> Column:
-    """Whole years, rounded down.  The unit is matched ignoring case; a null
-    age, a null unit or any other unit gives null."""
+def whole_years(age: Column | str = "patient_age", unit: Column | str = "age_units") -> Column:
+    """Whole years as a long, rounded down.  The unit is matched ignoring case;
+    a null age, a null unit or any other unit gives null."""
     a = F.col(age) if isinstance(age, str) else age
     u = F.lower(F.col(unit) if isinstance(unit, str) else unit)
     hundredths = (a * 100).cast("long")
@@ -28,4 +28,9 @@ def age_in_years(age: Column | str = "patient_age", unit: Column | str = "age_un
     for label, mult, div in AGE_UNITS:
         branch = floor_div(hundredths * F.lit(mult), div)
         out = F.when(u == label, branch) if out is None else out.when(u == label, branch)
-    return out.try_cast("int")
+    return out
+
+
+def age_in_years(age: Column | str = "patient_age", unit: Column | str = "age_units") -> Column:
+    """``whole_years`` as an int; null where it is out of range."""
+    return whole_years(age, unit).try_cast("int")

@@ -57,19 +57,23 @@ def check_foreign_key(child: DataFrame, cols: list[str], parent: DataFrame, pare
     return keys.join(parents, cols, "left_anti")
 
 
-def check_type_limits(df: DataFrame, widths: dict[str, int], trim_trailing: bool = True) -> DataFrame:
-    """Rows whose non-null text is longer than its declared width in
-    characters (after removing trailing spaces, as a varchar store does),
-    one row per declared column, zero counts included."""
-    cols = list(widths)
-
-    def too_long(c: str) -> Column:
-        v = F.rtrim(F.col(c)) if trim_trailing else F.col(c)
-        return F.char_length(v) > widths[c]
-
-    agg = df.agg(*[F.count_if(too_long(c)).alias(c) for c in cols])
-    types = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(f"varchar({widths[c]})"))])
-    return agg.unpivot([], cols, "column_name", "n_rows").select(
+def too_long(value: Column, width: int, trim_trailing: bool = True) -> Column:
+    """Whether a text has more than ``width`` characters, not counting trailing
+    spaces, as in a varchar column."""
+    return F.char_length(F.rtrim(value) if trim_trailing else value) > width
+
+
+def check_type_limits(
+    df: DataFrame, widths: dict[str, int], trim_trailing: bool = True, others: dict[str, tuple[str, Column]] | None = None
+) -> DataFrame:
+    """Rows with a value that doesn't fit its declared type, one row per
+    declared column, zero counts included.  ``widths`` are those of text
+    columns; ``others`` gives further columns' types with the condition under
+    which a row doesn't fit.  Nulls fit."""
+    checks = {c: (f"varchar({w})", too_long(F.col(c), w, trim_trailing)) for c, w in widths.items()} | (others or {})
+    agg = df.agg(*[F.count_if(unfit).alias(c) for c, (_, unfit) in checks.items()])
+    types = F.create_map(*[F.lit(x) for c, (declared, _) in checks.items() for x in (c, declared)])
+    return agg.unpivot([], list(checks), "column_name", "n_rows").select(
         "column_name", types[F.col("column_name")].alias("declared_type"), "n_rows"
     )
 

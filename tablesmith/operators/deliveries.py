@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,3 +126,32 @@ def latest_delivery_rows(parsed_ok: DataFrame) -> DataFrame:
         .where((F.col("loaded_at") == F.col("__l")) & (F.col("file_name") == F.col("__f")))
         .drop("__l", "__f")
     )
+
+
+def report_versions(base: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Every row of every version of each report, with the version's number
+    and the time span in which it held.
+
+    The rows of ``base`` are a report's first version, valid from an unknown
+    time; each delivery that holds the report is a further one.  A version
+    with the same rows as the one before it is left out.  Versions are compared
+    by their row count and two 64-bit hash sums, which don't depend on row order
+    and are added up before the shuffle."""
+    lineage = {"is_delivered": F.lit(False), "loaded_at": F.lit(None).cast("timestamp"), "file_name": F.lit(None).cast("string")}
+    sent = delivered.dropDuplicates(DELIVERY_LINEAGE).withColumn("is_delivered", F.lit(True))
+    columns = [*STAGING_COLUMNS, *lineage]
+    rows = base.select(*STAGING_COLUMNS).withColumns(lineage).unionByName(sent.select(*columns))
+    values = [x for c in STAGING_COLUMNS for x in (F.col(c), F.col(c).isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2)]
+    version = ["report_id", *lineage]
+    contents = rows.groupBy(*version).agg(F.struct(F.count(F.lit(1)), *sums).alias("content"))
+    in_order = Window.partitionBy("report_id").orderBy(*lineage)
+    changed = contents.withColumn("before", F.lag("content").over(in_order)).where("before is null or before <> content")
+    spans = changed.select(
+        *[F.col(c).alias(f"__{c}") for c in version],
+        F.row_number().over(in_order).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_order).alias("valid_to"),
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in version])
+    return rows.join(spans, same).select(*STAGING_COLUMNS, "version", "valid_from", "valid_to")

@@ -209,17 +209,18 @@ def extend_model(model: CaersModel, batch_rows: DataFrame) -> tuple[dict[str, Da
     id and numbering new rows after the highest one.
 
     Returns the rows to add per table and the code/description pairs of the
-    batch that contradict the lookup (or each other); those codes keep their
-    existing description and the pairs are reported instead of stored.
+    batch that contradict the lookup (or each other), which are reported
+    instead of stored: known codes keep their description, new ones have none.
     Batch rows already in the model's distinct rows add nothing."""
     new_rows = materialize(_minus(batch_rows.select(*STAGING_COLUMNS).distinct(), model.distinct_rows, STAGING_COLUMNS))
 
-    # lookup: codes first seen in the batch, unless the batch gives them two descriptions
+    # lookup: codes first seen in the batch, without a description if the batch gives several
     pairs = new_rows.select("product_code", "description").distinct()
     known_codes = model.product_description.select("product_code")
     fresh = pairs.join(known_codes, "product_code", "left_anti")
     ambiguous = fresh.groupBy("product_code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    add_descriptions = fresh.join(ambiguous, "product_code", "left_anti")
+    undescribed = ambiguous.select("product_code", F.lit(None).cast("string").alias("description"))
+    add_descriptions = fresh.join(ambiguous, "product_code", "left_anti").unionByName(undescribed)
     contradicting = _minus(pairs.join(known_codes, "product_code", "left_semi"), model.product_description,
                            ["product_code", "description"])
     conflicts = contradicting.withColumn("reason", F.lit("differs_from_lookup")).unionByName(

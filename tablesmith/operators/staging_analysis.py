@@ -15,6 +15,7 @@ from ..functions.ages import age_in_years
 from ..functions.dates import quarter_label
 from ..functions.text import fold_text, split_list
 from ..schemas import OUTCOMES_COLUMN, TERMS_COLUMN
+from ..workspace import materialize
 from .joins import broadcast_if_small
 
 
@@ -84,6 +85,34 @@ def term_cooccurrence_top(rows: DataFrame, k: int = 100, seed_terms: int = 200)
     return counts.orderBy(F.desc("n_reports"), "term_a", "term_b").limit(k)
 
 
+def safety_signals(rows: DataFrame, min_reports: int = 3, min_ratio: int = 2) -> DataFrame:
+    """Suspect products whose reports name a term at least ``min_ratio`` times
+    as often as other reports do, in ``min_reports`` reports or more.
+
+    ratio is null where no other report has the term.  Products and terms with
+    too few reports are dropped before they are paired; the limit on the ratio
+    is tested in whole numbers, so the exact limit counts."""
+    rows = rows.where(F.col("report_id").isNotNull())
+    n_all = rows.agg(F.count_distinct("report_id")).first()[0]
+    suspect = rows.where((F.col("product_type") == "SUSPECT") & F.col("product").isNotNull())
+    exposed = materialize(suspect.select("report_id", "product").distinct())
+    named = materialize(report_elements(rows, TERMS_COLUMN, "term"))
+
+    def frequent(reports: DataFrame, col: str, n: str) -> DataFrame:
+        counted = reports.groupBy(col).agg(F.count(F.lit(1)).alias(n)).where(F.col(n) >= min_reports)
+        return broadcast_if_small(materialize(counted))
+
+    products, terms = frequent(exposed, "product", "n_product"), frequent(named, "term", "n_term")
+    pairs = exposed.join(products, "product", "left_semi").join(named.join(terms, "term", "left_semi"), "report_id")
+    both = pairs.groupBy("product", "term").agg(F.count(F.lit(1)).alias("n_reports")).where(F.col("n_reports") >= min_reports)
+    counts = both.join(products, "product").join(terms, "term")
+    others, others_with = F.lit(n_all) - F.col("n_product"), F.col("n_term") - F.col("n_reports")
+    whole = lambda c: c.cast("decimal(18,0)")
+    is_signal = whole(F.col("n_reports")) * whole(others) >= min_ratio * whole(others_with) * whole(F.col("n_product"))
+    ratio = F.when(others_with > 0, (F.col("n_reports") / F.col("n_product")) / (others_with / others))
+    return counts.where(is_signal).select("product", "term", "n_reports", "n_product", "n_term", ratio.alias("ratio"))
+
+
 def outcomes_by_category(rows: DataFrame) -> DataFrame:
     """Distinct reports per (description, outcome)."""
     return (

@@ -25,9 +25,10 @@ from pyspark.sql import types as T
 from ..operators import deliveries as dl
 from ..operators.keys import extend_ids
 from ..operators.normalize import CaersModel
-from ..schemas import DELIVERY_LINEAGE, STAGING, STAGING_COLUMNS
+from ..schemas import DELIVERY_LINEAGE, DELIVERY_LINES, STAGING, STAGING_COLUMNS
+from ..sources.raw_files import load_raw_files
 from ..sources.sinks import write_table
-from ..sources.tables import delivery_lines, staging
+from ..sources.tables import delivery_lines, read_table, staging
 from ..workspace import run_dir
 
 # Report-level fields that must agree across the rows of one report.
@@ -68,6 +69,9 @@ def delivery_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # Append-once staging table
 # --------------------------------------------------------------------------
 
+# The file name under which the rows that a table starts with are listed.
+BASE = "<base>"
+
 _MANIFEST_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("batch", T.StringType())]
 )
@@ -86,18 +90,26 @@ def _manifest(spark: SparkSession, target: str) -> DataFrame:
     return spark.createDataFrame([], _MANIFEST_SCHEMA)
 
 
-def read_staging_table(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of the committed batches of a maintained staging table."""
+def _committed_rows(spark: SparkSession, target: str, fields: list[T.StructField]) -> DataFrame:
+    schema = T.StructType([*fields, T.StructField("batch", T.StringType())])
     batches = [r["batch"] for r in _manifest(spark, target).select("batch").distinct().collect()]
     if not batches:
-        return spark.createDataFrame([], STAGING.struct)
-    rows = spark.read.schema(T.StructType([*STAGING.struct.fields, T.StructField("batch", T.StringType())]))
-    return rows.parquet(os.path.join(target, "rows")).where(F.col("batch").isin(batches)).select(*STAGING_COLUMNS)
+        return spark.createDataFrame([], schema).drop("batch")
+    return spark.read.schema(schema).parquet(os.path.join(target, "rows")).where(F.col("batch").isin(batches)).drop("batch")
+
+
+def read_staging_table(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of the committed batches of a maintained staging table."""
+    return _committed_rows(spark, target, STAGING.struct.fields)
 
 
-def _commit_batch(rows: DataFrame, files: DataFrame, target: str) -> None:
+def _commit_batch(rows: DataFrame, files: DataFrame, target: str, rejected: DataFrame | None = None) -> None:
+    """Store rows and failed lines in folders named after a new batch, then
+    list the batch."""
     batch = uuid.uuid4().hex
-    rows.select(*STAGING_COLUMNS).write.mode("append").parquet(os.path.join(target, "rows", f"batch={batch}"))
+    rows.write.parquet(os.path.join(target, "rows", f"batch={batch}"))
+    if rejected is not None:
+        rejected.write.parquet(os.path.join(target, "quarantine", f"batch={batch}"))
     files.select("file_name").distinct().withColumn("batch", F.lit(batch)).write.mode("append").parquet(
         os.path.join(target, "loaded")
     )
@@ -113,8 +125,8 @@ def append_delivered_files(spark: SparkSession, base: DataFrame, lines: DataFram
     failed lines go to ``target/quarantine``.  Returns the table as
     stored."""
     manifest = _manifest(spark, target)
-    if manifest.where(F.col("file_name") == "<base>").isEmpty():
-        _commit_batch(base, spark.createDataFrame([("<base>",)], "file_name string"), target)
+    if manifest.where(F.col("file_name") == BASE).isEmpty():
+        _commit_batch(base.select(*STAGING_COLUMNS), spark.createDataFrame([(BASE,)], "file_name string"), target)
         manifest = _manifest(spark, target)
     earliest = lines.groupBy("file_name").agg(F.min("loaded_at").alias("first_load"))
     first = lines.join(earliest, "file_name").where(F.col("loaded_at") == F.col("first_load")).drop("first_load")
@@ -123,8 +135,7 @@ def append_delivered_files(spark: SparkSession, base: DataFrame, lines: DataFram
     files = pending.select("file_name").distinct()
     if not files.isEmpty():
         parsed = dl.parse_lines(pending)
-        dl.rejected(parsed).write.mode("append").parquet(os.path.join(target, "quarantine"))
-        _commit_batch(dl.accepted(parsed), files, target)
+        _commit_batch(dl.accepted(parsed).select(*STAGING_COLUMNS), files, target, dl.rejected(parsed))
     return read_staging_table(spark, target)
 
 
@@ -138,52 +149,36 @@ def staging_append_batches(spark: SparkSession, data_dir: str, target: str | Non
 # Report upsert
 # --------------------------------------------------------------------------
 
-# Report-id hash buckets of a merged staging table.
-MERGE_BUCKETS = 64
-
+_MERGE_FIELDS = [*STAGING.struct.fields, *[f for f in DELIVERY_LINES.struct.fields if f.name in DELIVERY_LINEAGE]]
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("report_id")), F.lit(buckets)).cast("int")
 
-
-def merge_reports(
-    spark: SparkSession, base: DataFrame, lines: DataFrame, target: str, buckets: int = MERGE_BUCKETS
-) -> DataFrame:
+def merge_reports(spark: SparkSession, base: DataFrame, lines: DataFrame, target: str) -> DataFrame:
     """Upsert delivered reports into the staging table at ``target``: each
     delivered report id's rows are replaced by the rows of its latest
     delivery.
 
-    The table is partitioned by a hash bucket of report_id, so a report's
-    old and new rows always share a partition, and only the buckets holding
-    a delivered report are rewritten (dynamic partition overwrite); the
-    others are left as they are.  Size ``buckets`` so that one bucket is a
-    comfortable rewrite unit.  Rerunning with the same deliveries rewrites
-    the same buckets with the same rows."""
-    rows_path = os.path.join(target, "rows")
-    if not _exists(spark, rows_path):
-        base.withColumn("bucket", _bucket(buckets)).write.partitionBy("bucket").parquet(rows_path)
-    current = spark.read.parquet(rows_path)
-    delivered = dl.latest_delivery_rows(dl.accepted(dl.parse_lines(lines))).select(*STAGING_COLUMNS)
-    delivered = delivered.withColumn("bucket", _bucket(buckets))
-    ids = delivered.select("report_id", "bucket").distinct()
-    touched = ids.select("bucket").distinct()
-    kept = (
-        current.join(F.broadcast(touched), "bucket", "left_semi")
-        .join(ids, ["bucket", "report_id"], "left_anti")
-        .select(*STAGING_COLUMNS, "bucket")
-    )
-    merged = kept.unionByName(delivered)
-    # materialize before overwriting the partitions it was read from
-    staged = os.path.join(target, f"_pending-{uuid.uuid4().hex}")
-    merged.write.partitionBy("bucket").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(rows_path)
-    )
-    return spark.read.parquet(rows_path).select(*STAGING_COLUMNS)
+    A run appends the lines that are new to the table and rewrites nothing;
+    which version of a report counts is settled when the table is read.  Lines
+    of one delivery may so arrive in several runs, a repeated run adds nothing,
+    and a stopped run leaves a batch that isn't listed and so doesn't count."""
+    if _manifest(spark, target).where(F.col("file_name") == BASE).isEmpty():
+        lineage = {"file_name": F.lit(BASE), "line_no": F.lit(None).cast("long"), "loaded_at": F.lit(None).cast("timestamp")}
+        first = base.select(*STAGING_COLUMNS).withColumns(lineage)
+        _commit_batch(first, first.sparkSession.createDataFrame([(BASE,)], "file_name string"), target)
+    known = _committed_rows(spark, target, _MERGE_FIELDS).select(*DELIVERY_LINEAGE)
+    new = dl.accepted(dl.parse_lines(lines)).join(known, DELIVERY_LINEAGE, "left_anti").select(*STAGING_COLUMNS, *DELIVERY_LINEAGE)
+    if not new.isEmpty():
+        _commit_batch(new, new.select("file_name"), target)
+    return read_merged_reports(spark, target)
+
+
+def read_merged_reports(spark: SparkSession, target: str) -> DataFrame:
+    """The latest version of every report of a merged staging table."""
+    rows = _committed_rows(spark, target, _MERGE_FIELDS)
+    is_base = F.col("file_name").eqNullSafe(BASE)
+    delivered = rows.where(~is_base)
+    kept = rows.where(is_base).join(delivered.select("report_id").distinct(), "report_id", "left_anti")
+    return kept.select(*STAGING_COLUMNS).unionByName(dl.latest_delivery_rows(delivered).select(*STAGING_COLUMNS))
 
 
 def staging_report_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -192,6 +187,18 @@ def staging_report_merge(spark: SparkSession, data_dir: str, target: str | None
     return merge_reports(spark, staging(spark, data_dir), delivery_lines(spark, data_dir), target)
 
 
+def report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each report with the time span in which it held."""
+    out_dir = out_dir or run_dir(spark, "report_history")
+    delivered = dl.accepted(dl.parse_lines(delivery_lines(spark, data_dir)))
+    return write_table(dl.report_versions(staging(spark, data_dir), delivered), os.path.join(out_dir, "report_history"))
+
+
+def raw_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of the raw files that are sound throughout."""
+    return load_raw_files(read_table(spark, data_dir, "raw_files"), out_dir or run_dir(spark, "raw_file_load"))[0]
+
+
 # --------------------------------------------------------------------------
 # Consistency and incremental normalization
 # --------------------------------------------------------------------------
@@ -309,6 +316,26 @@ UNION ALL
 SELECT {', '.join(STAGING_COLUMNS)} FROM new_rows
 """
 
+REPORT_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT {', '.join(STAGING_COLUMNS)}, loaded_at, file_name, true AS is_delivered FROM (SELECT DISTINCT * FROM ({_ACCEPTED_SQL}))
+  UNION ALL SELECT {', '.join(STAGING_COLUMNS)}, NULL, NULL, false FROM report_products
+), v AS (
+  SELECT report_id, is_delivered, loaded_at, file_name, list_sort(list(CAST(struct_pack({', '.join(STAGING_COLUMNS)}) AS VARCHAR))) AS content
+  FROM r GROUP BY ALL
+), c AS (
+  SELECT *, lag(content) OVER (PARTITION BY report_id ORDER BY is_delivered, loaded_at, file_name) AS before FROM v
+), s AS (
+  SELECT report_id, is_delivered, loaded_at, file_name, CAST(row_number() OVER w AS INTEGER) AS version,
+         loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
+  FROM c WHERE before IS NULL OR before <> content
+  WINDOW w AS (PARTITION BY report_id ORDER BY is_delivered, loaded_at, file_name)
+)
+SELECT {', '.join('r.' + c for c in STAGING_COLUMNS)}, version, valid_from, valid_to
+FROM r JOIN s ON r.report_id IS NOT DISTINCT FROM s.report_id AND r.is_delivered = s.is_delivered
+  AND r.loaded_at IS NOT DISTINCT FROM s.loaded_at AND r.file_name IS NOT DISTINCT FROM s.file_name
+"""
+
 REPORT_CONSISTENCY_CHECK_SQL = f"""
 WITH r AS (
   SELECT {', '.join(STAGING_COLUMNS)} FROM report_products

@@ -187,7 +187,7 @@ def normalization_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFra
 # --------------------------------------------------------------------------
 
 
-def _age_sql(age: str = "patient_age", unit: str = "age_units") -> str:
+def age_sql(age: str = "patient_age", unit: str = "age_units", stored_as: str = "INTEGER") -> str:
     h = f"CAST({age} * 100 AS BIGINT)"
 
     def fdiv(x: str, d: int) -> str:
@@ -196,7 +196,7 @@ def _age_sql(age: str = "patient_age", unit: str = "age_units") -> str:
     return (
         f"CAST(CASE lower({unit}) WHEN 'year(s)' THEN {fdiv(h, 100)} WHEN 'decade(s)' THEN {fdiv(h, 10)} "
         f"WHEN 'month(s)' THEN {fdiv(h, 1200)} WHEN 'week(s)' THEN {fdiv('7 * ' + h, 36525)} "
-        f"WHEN 'day(s)' THEN {fdiv(h, 36525)} END AS INTEGER)"
+        f"WHEN 'day(s)' THEN {fdiv(h, 36525)} END AS {stored_as})"
     )
 
 
@@ -211,7 +211,7 @@ _CASE_ORDER_SQL = ", ".join(
 )
 
 AGE_IN_YEARS_SQL = f"""
-SELECT patient_age, age_units, {_age_sql()} AS age
+SELECT patient_age, age_units, {age_sql()} AS age
 FROM (SELECT DISTINCT patient_age, age_units FROM report_products)
 """
 
@@ -230,12 +230,12 @@ FROM (SELECT DISTINCT product_code, product_type, product FROM report_products)
 
 NORM_PATIENT_INFO_SQL = f"""
 SELECT row_number() OVER (ORDER BY age ASC NULLS LAST, sex ASC NULLS LAST) AS patient_id, age, sex
-FROM (SELECT DISTINCT {_age_sql()} AS age, sex FROM report_products)
+FROM (SELECT DISTINCT {age_sql()} AS age, sex FROM report_products)
 """
 
 _CASES_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM report_products),
-c AS (SELECT row_number() OVER (ORDER BY {_CASE_ORDER_SQL}) AS id, {_age_sql()} AS age, d.* FROM d),
+c AS (SELECT row_number() OVER (ORDER BY {_CASE_ORDER_SQL}) AS id, {age_sql()} AS age, d.* FROM d),
 p AS ({NORM_PRODUCT_SQL}),
 pi AS ({NORM_PATIENT_INFO_SQL})
 """
@@ -283,7 +283,7 @@ WITH d AS (SELECT DISTINCT * FROM report_products)
 SELECT 'product_description' AS table_name, count(*) AS n_rows
   FROM (SELECT DISTINCT product_code, description FROM d)
 UNION ALL SELECT 'product', count(*) FROM (SELECT DISTINCT product_code, product_type, product FROM d)
-UNION ALL SELECT 'patient_info', count(*) FROM (SELECT DISTINCT {_age_sql()}, sex FROM d)
+UNION ALL SELECT 'patient_info', count(*) FROM (SELECT DISTINCT {age_sql()}, sex FROM d)
 UNION ALL SELECT 'caers_case', count(*) FROM d
 UNION ALL SELECT 'terms', count(*) FROM (SELECT DISTINCT unnest({_split_sql(TERMS_COLUMN)}) FROM d)
 UNION ALL SELECT 'case_terms', count(*) FROM

@@ -14,11 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ages import whole_years
+from ..functions.text import split_list
 from ..operators import constraints as cons
-from ..schemas import GEOGRAPHY, MODEL_WIDTHS
+from ..schemas import ELEMENT_WIDTH, GEOGRAPHY, MODEL_WIDTHS, OUTCOMES_COLUMN, TERMS_COLUMN
 from ..sources.sinks import write_table
 from ..sources.tables import geography_tables, read_table, staging
 from ..workspace import run_dir
+from .normalized import age_sql
 
 # Staging columns the normalized model requires or profiling checks for NULLs.
 NOT_NULL_CHECKED = ["report_id", "event_date", "patient_age", "sex"]
@@ -47,8 +50,15 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_type_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged values longer than the widths the normalized model declares."""
-    return cons.check_type_limits(staging(spark, data_dir), MODEL_WIDTHS)
+    """Staged values that don't fit the types of the normalized model."""
+    element = f"varchar({ELEMENT_WIDTH})"
+    has_long_element = lambda col: F.exists(split_list(col), lambda e: cons.too_long(e, ELEMENT_WIDTH))
+    others = {
+        "term": (element, has_long_element(TERMS_COLUMN)),
+        "outcome": (element, has_long_element(OUTCOMES_COLUMN)),
+        "age": ("int", ~whole_years().between(-(2**31), 2**31 - 1)),
+    }
+    return cons.check_type_limits(staging(spark, data_dir), MODEL_WIDTHS, others=others)
 
 
 def relationship_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +171,14 @@ CHECK_TYPE_LIMITS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, 'varchar({w})' AS declared_type, "
     f"count(*) FILTER (WHERE length(rtrim({c}, ' ')) > {w}) AS n_rows FROM report_products"
     for c, w in MODEL_WIDTHS.items()
-)
+) + "".join(
+    f" UNION ALL SELECT '{name}', 'varchar({ELEMENT_WIDTH})', count(*) FILTER (WHERE len(list_filter("
+    f"string_split({col}, ', '), lambda e: length(rtrim(e, ' ')) > {ELEMENT_WIDTH})) > 0) FROM report_products"
+    for name, col in (("term", TERMS_COLUMN), ("outcome", OUTCOMES_COLUMN))
+) + f"""
+UNION ALL SELECT 'age', 'int', count(*) FILTER (WHERE {age_sql(stored_as="BIGINT")} NOT BETWEEN -2147483648 AND 2147483647)
+FROM report_products
+"""
 
 
 def _direct_sql(parent: str, pkey: str, child: str, ckey: str) -> str:

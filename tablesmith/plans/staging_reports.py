@@ -28,6 +28,11 @@ def term_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.term_cooccurrence_top(staging(spark, data_dir))
 
 
+def safety_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose reports name a symptom far more often than others do."""
+    return sa.safety_signals(staging(spark, data_dir))
+
+
 def outcomes_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per product category and outcome."""
     return sa.outcomes_by_category(staging(spark, data_dir))
@@ -114,6 +119,22 @@ FROM rt AS a JOIN rt AS b ON a.report_id = b.report_id AND a.term < b.term
 GROUP BY 1, 2 ORDER BY n_reports DESC, term_a, term_b LIMIT 100
 """
 
+SAFETY_SIGNALS_SQL = f"""
+WITH named AS (SELECT DISTINCT report_id, t AS term FROM
+               (SELECT report_id, {_elements('case_meddra_preferred_terms')} AS t FROM report_products)
+               WHERE t <> '' AND report_id IS NOT NULL),
+exposed AS (SELECT DISTINCT report_id, product FROM report_products
+            WHERE product_type = 'SUSPECT' AND product IS NOT NULL AND report_id IS NOT NULL),
+p AS (SELECT product, count(*) AS n_product FROM exposed GROUP BY product),
+t AS (SELECT term, count(*) AS n_term FROM named GROUP BY term),
+a AS (SELECT count(DISTINCT report_id) AS n_all FROM report_products),
+b AS (SELECT product, term, count(*) AS n_reports FROM exposed JOIN named USING (report_id) GROUP BY ALL)
+SELECT product, term, n_reports, n_product, n_term,
+       CASE WHEN n_term > n_reports THEN (n_reports / n_product) / ((n_term - n_reports) / (n_all - n_product)) END AS ratio
+FROM b JOIN p USING (product) JOIN t USING (term) CROSS JOIN a
+WHERE n_reports >= 3 AND n_reports * (n_all - n_product) >= 2 * (n_term - n_reports) * n_product
+"""
+
 OUTCOMES_BY_CATEGORY_SQL = f"""
 SELECT description, outcome, count(DISTINCT report_id) AS n_reports
 FROM (SELECT description, report_id, {_elements('case_outcome')} AS outcome FROM report_products)

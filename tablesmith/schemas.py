@@ -149,6 +149,9 @@ MODEL_WIDTHS = {
     "sex": 12,
 }
 
+# Characters that an element of a list column (a term, an outcome) may have.
+ELEMENT_WIDTH = 255
+
 # The multi-valued list columns and their literal element separator.
 LIST_SEPARATOR = ", "
 TERMS_COLUMN = "case_meddra_preferred_terms"
@@ -322,4 +325,22 @@ GEOGRAPHY = Model(
 # safe to broadcast without a size check.
 FIXED_SIZE_TABLES = {"continents", "regions", "region_areas", "languages"}
 
-ALL_SPECS = {t.name: t for t in (STAGING, DELIVERY_LINES, *GEOGRAPHY.tables)}
+RAW_FILES = TableSpec("raw_files", (_c("file_name", S, False), _c("content", T.BinaryType(), False)))
+
+# New countries as delivered: wider areas, ids only where the sender gave one.
+COUNTRY_BATCHES = TableSpec(
+    "country_batches",
+    (
+        _c("batch_id", L, False),
+        _c("row_no", L, False),
+        _c("country_id", L),
+        _c("name", S),
+        _c("area", T.DecimalType(15, 2)),
+        _c("national_day", D),
+        _c("country_code2", S),
+        _c("country_code3", S),
+        _c("region_id", L),
+    ),
+)
+
+ALL_SPECS = {t.name: t for t in (STAGING, DELIVERY_LINES, RAW_FILES, COUNTRY_BATCHES, *GEOGRAPHY.tables)}

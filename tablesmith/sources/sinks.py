@@ -1,14 +1,18 @@
 """Table sinks: write a typed table, replace it, or append a checked batch.
 
-Tables are Parquet folders.  A write goes to a fresh folder first and the
-result is read back from storage, so callers see exactly what was stored.
+Tables are Parquet folders.  What is written is read back from storage, so
+callers see exactly what was stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..operators.keys import assign_ids
 from ..schemas import TableSpec
 
 
@@ -43,53 +47,79 @@ class BatchRejected(ValueError):
         self.violations = violations
 
 
+def number_rows(batch: DataFrame, existing: DataFrame, id_col: str, order: list[str]) -> DataFrame:
+    """``batch`` with ids for the rows that have none: in the given order, from
+    one above the highest id of the table and the batch."""
+    missing = batch.where(F.col(id_col).isNull())
+    if missing.isEmpty():
+        return batch
+    highest = existing.select(id_col).unionByName(batch.select(id_col)).agg(F.max(id_col)).first()[0] or 0
+    numbered = assign_ids(missing.drop(id_col), order, id_col, start=highest + 1)
+    return batch.where(F.col(id_col).isNotNull()).unionByName(numbered.select(*batch.columns))
+
+
+def _row_faults(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The batch in the declared types, with the array ``faults`` of what each
+    row breaks by itself: nulls, values outside a type and texts too long."""
+    missing_key = [F.lit(False)]
+    values, faults = [], []
+    for c in spec.columns:
+        given = F.col(c.name) if c.name in batch.columns else F.lit(None)
+        value = given.try_cast(c.dtype)
+        values.append(value.alias(c.name))
+        faults.append(F.when(given.isNotNull() & value.isNull(), F.lit(f"type:{c.name}")))
+        if c.name in spec.primary_key:
+            missing_key.append(given.isNull())
+        elif not c.nullable:
+            faults.append(F.when(given.isNull(), F.lit(f"not_null:{c.name}")))
+        if c.width is not None:
+            faults.append(F.when(F.char_length(F.rtrim(value)) > c.width, F.lit(f"width:{c.name}")))
+    faults.append(F.when(reduce(Column.__or__, missing_key), F.lit("null_key")))
+    return batch.select(*values, F.array_compact(F.array(*faults)).alias("faults"))
+
+
 def batch_violations(
     existing: DataFrame, batch: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
 ) -> DataFrame:
-    """Batch rows that would break the table's primary key (null part, or a
-    key shared with another row of the existing rows plus the batch) or a
-    foreign key, one row per (row, reason)."""
-    key = list(spec.primary_key)
-    out = []
-    if key:
-        nulls = batch
-        cond = None
-        for k in key:
-            cond = F.col(k).isNull() if cond is None else cond | F.col(k).isNull()
-        out.append(nulls.where(cond).withColumn("reason", F.lit("null_key")))
-        combined = existing.select(*key).unionByName(batch.select(*key))
-        shared = combined.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*key)
-        out.append(batch.join(shared, key, "left_semi").withColumn("reason", F.lit("duplicate_key")))
+    """Batch rows that would break a declared constraint, one row per (row,
+    reason).  Keys and unique columns are compared with the existing rows and
+    within the batch, leaving out trailing spaces; of the existing rows only
+    those with a key of the batch are looked at."""
+    judged = _row_faults(batch, spec)
+    rows = judged.drop("faults")
+    out = [judged.select(*rows.columns, F.explode("faults").alias("reason"))]
+    types = {c.name: c.dtype for c in spec.columns}
+    keys = [("duplicate_key", spec.primary_key)] if spec.primary_key else []
+    for reason, key in [*keys, *((f"unique:{','.join(u)}", u) for u in spec.unique)]:
+        names = [f"__{k}" for k in key]
+        compared = [(F.rtrim(k) if isinstance(types[k], T.StringType) else F.col(k)).alias(n) for k, n in zip(key, names)]
+        keyed = rows.select("*", *compared)
+        counted = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
+        taken = existing.select(*compared).join(counted, names, "left_semi")
+        repeated = counted.where(F.col("n") > 1).select(*names)
+        out.append(keyed.join(taken.unionByName(repeated), names, "left_semi").select(*rows.columns, F.lit(reason).alias("reason")))
     for fk in spec.foreign_keys:
         parent = parents[fk.parent].select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)])
-        present = batch.dropna(how="any", subset=list(fk.columns))
-        out.append(
-            present.join(parent.distinct(), list(fk.columns), "left_anti").withColumn(
-                "reason", F.lit(f"foreign_key:{','.join(fk.columns)}")
-            )
-        )
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+        present = rows.dropna(how="any", subset=list(fk.columns))
+        lost = present.join(parent, list(fk.columns), "left_anti").select(*rows.columns)
+        out.append(lost.withColumn("reason", F.lit(f"foreign_key:{','.join(fk.columns)}")))
+    return reduce(DataFrame.unionByName, out)
 
 
 def append_rows(
     batch: DataFrame, spec: TableSpec, path: str, parents: dict[str, DataFrame], rejections_path: str | None = None
 ) -> DataFrame:
-    """Append ``batch`` to the table at ``path`` only if the combined table
-    keeps its primary and foreign keys; otherwise append nothing, write the
-    violations to ``rejections_path`` (when given) and raise
+    """Append ``batch`` to the table at ``path`` only if it keeps every
+    declared constraint; otherwise append nothing, write the violations to ``rejections_path`` (when given) and raise
     :class:`BatchRejected`.  Omitted columns take NULL.  Returns the table
     after the append."""
     spark = batch.sparkSession
     existing = spark.read.schema(spec.struct).parquet(path)
-    rows = conform(batch, spec)
-    violations = batch_violations(existing, rows, spec, parents)
+    violations = batch_violations(existing, batch, spec, parents)
     if not violations.isEmpty():
         if rejections_path:
             violations.write.mode("overwrite").parquet(rejections_path)
             violations = spark.read.parquet(rejections_path)
         raise BatchRejected(f"batch rejected: it breaks the constraints of {spec.name}", violations)
-    rows.write.mode("append").parquet(path)
+    conform(batch, spec).write.mode("append").parquet(path)
     return spark.read.schema(spec.struct).parquet(path)
