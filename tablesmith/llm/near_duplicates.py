@@ -209,8 +209,7 @@ def _link_cells(members: DataFrame, texts: DataFrame, width: int, percent: int)
         yield pa.RecordBatch.from_arrays([pa.array((x[i] for x in found), pa.int64()) for i in (0, 1)], ["a", "b"])
 
     members = materialize(members)
-    asked = broadcast_if_small(materialize(members.select("id").distinct()))
-    sets = texts.join(asked, "id", "left_semi").mapInArrow(spell, "id long, shingles binary")
+    sets = texts.join(broadcast_if_small(members.select("id")), "id", "left_semi").mapInArrow(spell, "id long, shingles binary")
     rows = sets.join(broadcast_if_small(members), "id").select("cell", "id", "component", "probe", "shingles")
     return materialize(rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long"))
 
