@@ -23,9 +23,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near
-    duplicates.  Documents without an id stay."""
-    groups = near_duplicates.group_documents(docs)
+    """Keep the document with the smallest id of each group that shares 80 %
+    or more of its five-word shingles.  Documents without an id stay."""
+    groups = near_duplicates.group_documents(docs, width=5, percent=80)
     extra = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct())
     return docs.join(broadcast_if_small(extra), "doc_id", "left_anti").select(*docs.columns)
 
