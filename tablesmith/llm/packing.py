@@ -5,12 +5,14 @@ is solved on the length histogram, which has as many entries as a sequence has
 tokens however large the corpus is:
 
 1. Configuration linear program.  A configuration is a multiset of lengths
-   that fits one sequence.  Each length has a price, its share of a sequence
-   times a multiplicative weight that rises while the length lags behind the
-   others.  A knapsack dynamic program finds the configuration of the highest
-   price, which is used as often as the pieces left allow.
-2. Rounding.  Pieces left over once configurations no longer fill a sequence
-   are packed best-fit, largest first.
+   that fits one sequence, full or not; the program covers all pieces with as
+   few configurations as it can.  Each length has a price, its share of a
+   sequence times a multiplicative weight that rises while the length lags
+   behind the others.  A knapsack dynamic program finds the configurations of
+   the highest price, and their uses are added up over many rounds of prices.
+2. Rounding.  Uses are rounded down and the program is solved again for the
+   pieces left, until no configuration is used a whole time.  The few pieces
+   that remain are packed best-fit, largest first.
 
 Spark then numbers the pieces of each length and looks up, for each number,
 the sequence and the offset that the solution gives it.
@@ -117,19 +119,19 @@ def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str, text_col: str, c
     return docs.select(id_col, F.col(text_col).alias("_text")).mapInArrow(run, schema)
 
 
-def best_configuration(price: np.ndarray, capacity: int) -> list[int]:
-    """Knapsack: the lengths that together fit ``capacity`` at the highest
-    price.  ``price[l]`` is the price of length l, -inf if none is left."""
+def best_values(price: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Knapsack: for each size up to ``capacity`` the highest price of lengths
+    that together fit it, and one of these lengths, 0 if none fits.
+    ``price[l]`` is the price of length l, 0 if none is left."""
+    lengths = np.flatnonzero(price)[::-1]
+    first = np.searchsorted(-lengths, -np.arange(capacity + 1))
     best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for size in range(1, capacity + 1):
-        value = best[size - 1 :: -1] + price[1 : size + 1]
+    for size in range(int(lengths[-1]), capacity + 1):
+        fitting = lengths[first[size] :]
+        value = best[size - fitting] + price[fitting]
         k = int(value.argmax())
-        best[size], last[size] = (value[k], k + 1) if value[k] > best[size - 1] else (best[size - 1], 0)
-    found, size = [], capacity
-    while size:
-        found += [int(last[size])] * bool(last[size])
-        size -= int(last[size]) or 1
-    return found
+        best[size], last[size] = value[k], fitting[k]
+    return best, last
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
@@ -156,24 +158,64 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
     return [x for entries in room.values() for x in entries]
 
 
-def solve(counts: np.ndarray, capacity: int, rate: float = 2.0) -> list[tuple[int, list[int]]]:
-    """(times, lengths) of sequences that hold ``counts[l]`` pieces of each
-    length l, in as few sequences as found."""
-    left, share = counts.astype(np.int64).copy(), np.arange(capacity + 1) / capacity
-    solution: list[tuple[int, list[int]]] = []
+def cover(counts: np.ndarray, capacity: int, rounds: int = 32, slack: float = 0.01) -> dict[tuple[int, ...], float]:
+    """How often the program uses each configuration, up to a common factor.
+
+    In each round every length leads the best configuration that holds it, and
+    those within ``slack`` of the highest price are used as far as the counts
+    go.  Uses count from the middle on, when the prices have settled."""
+    lengths, uses = np.flatnonzero(counts)[::-1], defaultdict(float)
+    weight, tokens = np.zeros(capacity + 1), counts * np.arange(capacity + 1)
+    for t in range(rounds):
+        price = np.where(counts > 0, np.arange(capacity + 1) * np.exp(weight), 0)
+        best, last = best_values(price, capacity)
+        room = counts.astype(float)
+        value = price[lengths] + best[capacity - lengths]
+        for length in lengths[value >= (1 - slack) * best[capacity]].tolist():
+            config, size = [length], capacity - length
+            while last[size]:
+                config.append(int(last[size]))
+                size -= config[-1]
+            need = {k: config.count(k) for k in config}
+            times = min(room[k] / n for k, n in need.items())
+            if times <= 0:
+                continue
+            for k, n in need.items():
+                room[k] -= times * n
+            if 2 * t >= rounds:
+                uses[tuple(sorted(config, reverse=True))] += times
+        done = 1 - room[lengths] / counts[lengths]
+        weight[lengths] += (np.average(done, weights=tokens[lengths]) - done) / (1 + t) ** 0.75
+    return uses
+
+
+def round_down(counts: np.ndarray, capacity: int, by_mean: bool) -> list[tuple[int, list[int]]]:
+    """A solution in whole numbers.  Uses are scaled so that no length is used
+    up early or, ``by_mean``, so that lengths are used up on average."""
+    left, solution = counts.astype(np.int64).copy(), []
     while left.any():
-        behind = left / np.maximum(counts, 1)
-        weight = np.exp(rate * (behind - 1) * 0.01)
-        config = best_configuration(np.where(left > 0, share * weight, -np.inf), capacity)
-        need = np.bincount(config, minlength=capacity + 1)
-        times = int((left[need > 0] // need[need > 0]).min())
-        if not times or sum(config) < capacity:
+        uses, total = cover(left, capacity), np.zeros(capacity + 1)
+        for config, times in uses.items():
+            np.add.at(total, list(config), times)
+        held = np.flatnonzero(left)
+        covered = total[held] / left[held]
+        scale = np.average(covered, weights=left[held] * held) if by_mean else covered.max()
+        before = len(solution)
+        for config, used in sorted(uses.items(), key=lambda u: -u[1]):
+            times = min(int(used / scale + 1e-9), *(int(left[k]) // config.count(k) for k in {*config}), counts.sum())
+            if times:
+                solution.append((int(times), list(config)))
+                np.subtract.at(left, list(config), times)
+        if len(solution) == before:
             break
-        solution.append((times, config))
-        left -= times * need
-    rounded = solution + best_fit(left, capacity)
-    plain = best_fit(counts, capacity)
-    return min(rounded, plain, key=lambda s: sum(times for times, _ in s))
+    return solution + best_fit(left, capacity)
+
+
+def solve(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
+    """(times, lengths) of sequences that hold ``counts[l]`` pieces of each
+    length l, in as few sequences as found.  Few distinct lengths round best
+    one way, many the other."""
+    return min((round_down(counts, capacity, by_mean) for by_mean in (False, True)), key=lambda s: sum(times for times, _ in s))
 
 
 def places(solution: list[tuple[int, list[int]]], capacity: int) -> tuple[np.ndarray, ...]:
