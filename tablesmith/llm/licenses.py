@@ -1,7 +1,8 @@
 """License detection for a tree of files.
 
 A file's own license is read from its notices: the sentences that speak of a
-license.  Each distinct notice is compared with the templates by the cosine of
+license, with lines that a comment block or license file wraps joined again.
+Each distinct notice is compared with the templates by the cosine of
 their TF-IDF vectors.  License files also speak for their directory, and a
 file without a notice takes the license of its nearest directory upwards.
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import broadcast_if_small
 from ..workspace import materialize
 
+_GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 #: Notices as licenses recommend them, and the openings of their texts.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -28,11 +30,28 @@ TEMPLATES = (
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted under the BSD License"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:'),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0, the Creative Commons Attribution License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
 )
 NOTICE = r"(?i)\b(?:licen[sc]e[sd]?|redistribution|permission is hereby)\b"
+#: A line end with the comment marks around it.
+_LINE_END = r"[ \t]*(?:\*+/|-->)?[ \t]*\r?\n[ \t]*(?:/\*+|\*+/?|//+!?|#+|;+|--+|%+|<!--)?[ \t]*"
 LICENSE_FILE = r"(?i)^(?:un)?(?:licen[sc]e|copying|notice)(?:[.\-_].*)?$"
 LEAST_COSINE = 0.7
 
@@ -70,17 +89,22 @@ def scan_licenses(files: DataFrame, id_col: str = "path", path_col: str = "path"
     directory it is inherited from).
 
     Whole texts are searched.  A file with several notices has the license of
-    the best match.  Null and empty texts have no notice, a null path has no
+    the best match; single lines count only if no whole sentence matches, as a
+    wrapped line may lack the version.  Null and empty texts have no notice, a null path has no
     directory, repeated rows come back as given, and an empty table gives an
     empty one."""
-    sentences = F.split(F.coalesce(text_col, F.lit("")), r"\n|(?<=[.;!?])\s")
-    held = F.array_distinct(F.transform(F.filter(sentences, lambda s: s.rlike(NOTICE)), lambda s: F.trim(s)))
+    text = F.coalesce(text_col, F.lit(""))
+    # Most texts have no notice, and joining their lines would be in vain.
+    lines = F.when(text.rlike(NOTICE), F.regexp_replace(text, _LINE_END, "\n")).otherwise("")
+    joined = F.regexp_replace(F.regexp_replace(lines, r"\n{2,}", "\u2029"), r"\n", " ")
+    notices = lambda parts, wrapped: F.transform(F.filter(parts, lambda s: s.rlike(NOTICE)), lambda s: F.struct(F.lit(wrapped).alias("line"), F.trim(s).alias("notice")))
+    held = F.array_distinct(F.concat(notices(F.split(joined, r"\u2029|(?<=[.!?])(?<!\bv\.)\s"), False), notices(F.split(text, r"\n|(?<=[.;!?])\s"), True)))
     directory, name = F.regexp_extract(path_col, r"^(.*)/", 1), F.regexp_extract(path_col, r"([^/]*)$", 1)
     rows = materialize(files.select(F.col(id_col).alias("_id"), F.col(path_col).alias("path"), directory.alias("directory"), F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)).alias("is_license"), held.alias("held")).withColumn("_row", F.monotonically_increasing_id()))
 
-    each = rows.select("_row", "directory", "is_license", F.explode("held").alias("notice"))
-    matched = broadcast_if_small(materialize(match_notices(each.groupBy("notice").agg(F.count(F.lit(1)).alias("n")), least_cosine)))
-    best = F.min(F.struct((-F.col("score")).alias("s"), "license"))
+    each = rows.select("_row", "directory", "is_license", F.inline("held"))
+    matched = broadcast_if_small(materialize(match_notices(each.groupBy("notice").agg(F.count_distinct("_row").alias("n")), least_cosine)))
+    best = F.min(F.struct("line", (-F.col("score")).alias("s"), "license"))
     own = materialize(each.join(matched, "notice").groupBy("_row", "directory", "is_license").agg(best.alias("best")))
 
     speaking = own.where("is_license").groupBy("directory").agg(F.min("best").alias("above")).withColumnRenamed("directory", "up")
