@@ -7,8 +7,9 @@ blocks that no element vouches for, is judged by repetition within the host.
 The words around the main elements of a host's pages form one long stream.
 Its suffix array is built as a Spark table: every suffix, cut to the shortest
 run that counts, is a key, and equal keys meet in an aggregation however many
-pages a host has.  Runs that start alike on two distinct pages are
-boilerplate; loose blocks keep the words that no such run covers.
+pages a host has.  Runs that start alike on several pages with
+different main text are boilerplate; loose blocks keep the words that no such
+run covers.  An article under several URLs, or a quotation, stays.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from .url_filters import split_url
 
 #: The fewest words of a repeated run.
 RUN_WORDS = 8
+#: The fewest pages with different main text that make a run boilerplate.
+RUN_PAGES = 5
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -99,6 +102,17 @@ def _runs(words: list[str], host: str, run_words: int) -> list[int]:
     return [xxhash.xxh3_64_intdigest("\x00".join([host, *words[i : i + run_words]])) - (1 << 63) for i in range(len(words) - run_words + 1)]
 
 
+def _contents(blocks: list[tuple[int, str]]) -> list[int]:
+    """For every block a hash of the main text beside it: that of the main
+    elements, or else the longest other loose block."""
+    digest = lambda text: xxhash.xxh3_64_intdigest(text) - (1 << 63)
+    if main := "\n".join(text for zone, text in blocks if zone == MAIN):
+        return [digest(main)] * len(blocks)
+    longest = sorted((i for i, (zone, _) in enumerate(blocks) if zone == LOOSE), key=lambda i: (-len(blocks[i][1]), blocks[i][1]))
+    first, second = (digest(blocks[i[0]][1]) if i else 0 for i in (longest[:1], longest[1:2]))
+    return [second if longest and i == longest[0] else first for i in range(len(blocks))]
+
+
 def extract_text(html: str | None, covered: list[int] | None = None, run_words: int = RUN_WORDS) -> str:
     """The page's main text.  ``covered`` lists where repeated runs start in
     the stream of words outside the main elements."""
@@ -115,34 +129,38 @@ def extract_text(html: str | None, covered: list[int] | None = None, run_words:
     return "\n\n".join(kept)
 
 
-def repeated_runs(pages: DataFrame, url_col: str, html_col: str, run_words: int = RUN_WORDS) -> DataFrame:
+def repeated_runs(pages: DataFrame, url_col: str, html_col: str, run_words: int = RUN_WORDS, run_pages: int = RUN_PAGES) -> DataFrame:
     """page and covered (starts of the repeated runs that touch its loose
     blocks) for every page that has any; ``page`` is the hash of URL and HTML."""
-    fields = ["page", "key", "start", "loose"]
+    fields = ["page", "key", "start", "loose", "content"]
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 rows = []
                 for page, url, html in zip(*(c.to_pylist() for c in batch.slice(part, 256).columns)):
-                    words, loose = [], []
-                    for zone, text in read_blocks(html):
+                    words, loose, beside = [], [], []
+                    blocks = read_blocks(html)
+                    for (zone, text), content in zip(blocks, _contents(blocks)):
                         if zone != MAIN:
                             more = text.split(" ")
                             words += more
                             loose += [zone == LOOSE] * len(more)
-                    rows += [(page, key, i, any(loose[i : i + run_words])) for i, key in enumerate(_runs(words, split_url(url)[0], run_words))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), pa.int32(), pa.bool_()))], fields)
-
-    table = materialize(pages.select(F.xxhash64(url_col, html_col).alias("page"), url_col, html_col).mapInArrow(suffixes, "page long, key long, start int, loose boolean"))
-    shared = table.groupBy("key").agg(F.min("page").alias("_a"), F.max("page").alias("_b"), F.max("loose").alias("_loose")).where("_loose and _a < _b").select("key")
+                            beside += [content] * len(more)
+                    rows += [(page, key, i, any(loose[i : i + run_words]), beside[i]) for i, key in enumerate(_runs(words, split_url(url)[0], run_words))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int64()))], fields)
+
+    table = materialize(pages.select(F.xxhash64(url_col, html_col).alias("page"), url_col, html_col).mapInArrow(suffixes, "page long, key long, start int, loose boolean, content long"))
+    several = table.groupBy("key").agg(F.min("content").alias("_a"), F.max("content").alias("_b"), F.max("loose").alias("_loose")).where("_loose and _a < _b").select("key")
+    contents = table.join(broadcast_if_small(materialize(several)), "key").select("key", "content").distinct()
+    shared = contents.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= run_pages).select("key")
     return table.where("loose").join(shared, "key").groupBy("page").agg(F.collect_set("start").alias("covered"))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", run_words: int = RUN_WORDS) -> DataFrame:
     """``id_col``, ``url_col``, text and n_chars of every row.
 
-    A null or empty page has an empty text.  Copies of a page under one URL
+    A null or empty page has an empty text.  Pages with the same main text
     count as one page, so they don't make each other boilerplate.  Repeated
     rows and null ids come back as given, and other columns are not read."""
     covered = broadcast_if_small(materialize(repeated_runs(pages, url_col, html_col, run_words)))
