@@ -44,21 +44,26 @@ _CONTAINERS = frozenset("article aside blockquote dialog div dl fieldset figure
 _BLOCKS = _CONTAINERS | frozenset("address body caption center dd details dt figcaption h1 h2 h3 h4 h5 h6 head hr html legend li option p pre select summary tbody td tfoot th thead tr".split())
 _ASIDE = frozenset("aside dialog footer form menu nav".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-#: Words in the class, id or role of elements that hold no main text.
+#: Names in the class, id or role of elements that hold no main text.
 _ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
 
-MAIN, LOOSE, ASIDE = range(3)
+#: Those of them that never name a layout around the main text.
+_NEVER_MAIN = frozenset("ad ads advert advertisement adverts comment comments disqus related sponsor sponsored".split())
+
+#: MARKED is text beside the main text, but an article within counts.
+MAIN, LOOSE, ASIDE, MARKED = range(4)
 
 
 def _zone(tag: str, attributes: str, outer: int) -> int:
     """What kind of text an element holds, by its name and its marks."""
     if outer == ASIDE or tag in _ASIDE or (tag == "header" and outer != MAIN):
         return ASIDE
-    if attributes:
-        for m in _NAMED.finditer(attributes):
-            if not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())):
-                return ASIDE
-    return MAIN if tag in ("article", "main") else outer
+    if tag in ("article", "main"):
+        return MAIN
+    names = {name for m in _NAMED.finditer(attributes or "") for name in (m[1] or m[2] or m[3] or "").lower().split()}
+    if not _NEVER_MAIN.isdisjoint(names):
+        return ASIDE
+    return outer if _ASIDE_NAMES.isdisjoint(names) else MARKED
 
 
 def read_blocks(html: str | None) -> list[tuple[int, str]]:
