@@ -17,8 +17,11 @@ from tablesmith.workspace import materialize, run_dir
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
+    """Drop documents that the quality model rejects.  All stay if it had no
+    good and bad texts to learn from."""
     model = quality_model.train_quality_model(docs, read_table(spark, data_dir, "labels"))
+    if not model.tables:
+        return docs
     return docs.where(quality_model.quality_score(F.col("text"), model) >= quality_model.THRESHOLD)
 
 
