@@ -45,8 +45,10 @@ _SPLIT_LATIN = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\w\t-\
 BLOCK_WORDS, BLOCK_DISTINCT = 3_000_000, 300_000
 #: Longer words are merged with a heap, as folding over them takes time with the square of their length.
 FOLDED_BYTES = 400
-BUCKETS = 1 << 13
-OPEN, CLOSE = "Ā", "ā"
+#: The longest words in the list that is sent to all tasks.
+KNOWN_BYTES = 64
+BUCKETS = 1 << 12
+FIRST = 0x100
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -82,23 +84,26 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int], below: int = 1 << 31) -> l
 
 
 class Vocabulary:
-    """Ranks and merges as constants of a plan.
+    """Ranks, merges and tokens as constants of a plan.
 
-    A byte is written as the character of the same number, and marks that stand
-    for no byte enclose each part of a word."""
+    ``word`` writes each byte as the character of the same number; ``merged``
+    writes each token as one character, numbered from ``FIRST`` on by rank."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.rank_of = ranks
-        buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-        tokens, merges = [""] * (max(ranks.values()) + 1), [""] * (max(ranks.values()) + 1)
+        self.rank_of, self.longest = ranks, max(map(len, ranks))
+        mark = lambda rank: chr(FIRST + rank + (0x800 if FIRST + rank >= 0xD800 else 0))
+        buckets: list[dict[str, int] | None] = [None] * (BUCKETS * (self.longest + 1))
+        tokens, marks, merges = ([""] * (max(ranks.values()) + 1) for _ in range(3))
         for token, rank in ranks.items():
-            tokens[rank] = text = token.decode("latin-1")
-            buckets[zlib.crc32(text.encode()) % BUCKETS][text] = rank
+            tokens[rank], marks[rank] = token.decode("latin-1"), mark(rank)
+            at = zlib.crc32(tokens[rank][:2].encode()) % BUCKETS * (self.longest + 1) + len(token)
+            buckets[at] = {**(buckets[at] or {}), tokens[rank]: rank}
             parts = merge_bytes(token, ranks, rank)
-            if len(parts) == 2:  # others never come from a merge
-                merges[rank] = "".join(f"{OPEN}{p.decode('latin-1')}{CLOSE}" for p in parts)
+            merges[rank] = "".join(mark(ranks[p]) for p in parts) if len(parts) == 2 else mark(rank)  # others never come from a merge
         constant = lambda value, kind: F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), kind)
-        self.ranks, self.merges, self.tokens = constant(buckets, "array<map<string, int>>"), constant(merges, "array<string>"), constant(tokens, "array<string>")
+        self.ranks = constant(buckets, "array<map<string, int>>")
+        self.tokens, self.marks, self.merges = (constant(x, "array<string>") for x in (tokens, marks, merges))
+        self.bytes = "".join(map(chr, range(256))), "".join(mark(ranks[bytes([i])]) for i in range(256))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -107,26 +112,27 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of each of ``words`` (word and, where they are known, ids)."""
+    """For each of ``words`` (word and, where they are known, ids) the ids of
+    its tokens as an array."""
+    width = vocabulary.longest + 1
 
-    def encode(word: Column, ranks: Column, merges: Column) -> Column:
-        rank = lambda token: F.get(ranks, F.crc32(token.cast("binary")).bitwiseAND(BUCKETS - 1).cast("int"))[token]
+    def encode(word: Column, ranks: Column, merges: Column, marks: Column) -> Column:
         n = F.char_length(word)
-        found = F.flatten(F.transform(F.sequence(F.lit(2), n), lambda size: F.transform(F.sequence(F.lit(1), n - size + 1), lambda at: rank(F.substring(word, at, size)))))
-        merge = lambda text, r: let(F.get(merges, r), lambda pair: F.when(pair == "", text).otherwise(F.replace(text, pair, F.replace(pair, F.lit(CLOSE + OPEN), F.lit("")))))
-        bytes_of = F.regexp_replace(word, "(?s)(.)", f"{OPEN}$1{CLOSE}")
-        merged = F.aggregate(F.array_sort(F.array_compact(found)), bytes_of, merge)
-        parts = F.split(F.translate(merged, OPEN, ""), CLOSE)
-        folded = let(parts, lambda p: F.transform(F.slice(p, 1, F.size(p) - 1), rank))
-        return let(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).when(n > 1, folded))
+        bucket = lambda at: F.crc32(F.substring(word, at, 2).cast("binary")).bitwiseAND(BUCKETS - 1).cast("int") * width
+        inside = lambda at: let(bucket(at), lambda b: F.transform(F.sequence(F.lit(2), F.least(n - at + 1, F.lit(width - 1))), lambda size: F.get(ranks, b + size)[F.substring(word, at, size)]))
+        found = F.array_sort(F.array_compact(F.flatten(F.transform(F.sequence(F.lit(1), n - 1), inside))))
+        merged = F.aggregate(found, F.translate(word, *vocabulary.bytes), lambda text, r: F.replace(text, F.get(merges, r), F.get(marks, r)))
+        code = lambda mark: let(F.ascii(mark), lambda c: c - F.when(c >= 0xE000, FIRST + 0x800).otherwise(FIRST))
+        whole = F.get(ranks, bucket(F.lit(1)) + F.least(n, F.lit(width - 1)))[word]
+        return let(whole, lambda r: F.when(r.isNotNull(), F.array(r)).when(n > 1, F.transform(F.split(merged, ""), code)))
 
-    return let(vocabulary.ranks, lambda ranks: let(vocabulary.merges, lambda merges: F.transform(words, lambda w: F.coalesce(w["ids"], encode(w["word"], ranks, merges)))))
+    constants = F.struct(vocabulary.ranks.alias("ranks"), vocabulary.merges.alias("merges"), vocabulary.marks.alias("marks"))
+    return let(constants, lambda c: F.transform(words, lambda w: F.coalesce(w["ids"], encode(w["word"], c["ranks"], c["merges"], c["marks"]))))
 
 
-def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that the token ids stand for."""
-    text = let(vocabulary.tokens, lambda tokens: F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), ""))
-    return F.encode(text, "ISO-8859-1")
+def decode_words(ids: Column, vocabulary: Vocabulary) -> Column:
+    """For each list of token ids their bytes, written as characters."""
+    return let(vocabulary.tokens, lambda tokens: F.transform(ids, lambda word: F.array_join(F.transform(word, lambda i: F.get(tokens, i)), "")))
 
 
 def frequent_words(docs: DataFrame, text_col: str, vocabulary: Vocabulary, documents: int, most: int) -> tuple[dict[str, int], pa.ListArray]:
@@ -139,7 +145,7 @@ def frequent_words(docs: DataFrame, text_col: str, vocabulary: Vocabulary, docum
         for batch in batches:
             for text in batch.column(0):
                 counts.update(split_words(text.as_py() or ""))
-        words = [w for w in counts if len(w.encode()) <= FOLDED_BYTES]
+        words = [w for w in counts if len(w.encode()) <= KNOWN_BYTES]
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([counts[w] for w in words], pa.int64())], ["word", "n"])
 
     sample = docs.select(text_col).sample(min(1.0, documents / max(docs.count(), 1)), seed=1)
@@ -195,27 +201,28 @@ class Numbers(dict):
         return n
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", sample_documents: int = 10_000, known_words: int = 200_000, block_words: int = BLOCK_WORDS, block_distinct: int = BLOCK_DISTINCT) -> DataFrame:
-    """``id_col`` and ids (the token ids of the whole text) of every row.
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", sample_documents: int = 20_000, known_words: int = 500_000, block_words: int = BLOCK_WORDS, block_distinct: int = BLOCK_DISTINCT) -> DataFrame:
+    """``id_col``, ids (the token ids of the whole text, joined by commas) and
+    decoded (the bytes that these ids stand for) of every row.
 
     Null and empty texts have no ids.  Repeated rows and null ids come back as
     given, an empty table gives an empty one, and other columns are not read.
     A text may be as long as Spark allows for a value; it is never cut."""
     known = frequent_words(docs, text_col, vocabulary, sample_documents, known_words)
     blocks = number_words(docs, id_col, text_col, vocabulary.rank_of, known, block_words, block_distinct)
-    texts = lambda words: F.transform("docs", lambda d: F.struct(d["id"].alias("id"), F.flatten(F.transform(d["at"], lambda i: F.get(words, i))).alias("ids")))
+
+    def texts(ids: Column) -> Column:
+        words = F.struct(F.transform(ids, lambda i: F.array_join(i.cast("array<string>"), ",")).alias("ids"), decode_words(ids, vocabulary).alias("bytes"))
+        pick = lambda d, of, between: F.array_join(F.transform(d["at"], lambda i: F.get(of, i)), between)
+        return let(words, lambda w: F.transform("docs", lambda d: F.struct(d["id"].alias("id"), pick(d, w["ids"], ",").alias("ids"), F.encode(pick(d, w["bytes"], ""), "ISO-8859-1").alias("decoded"))))
+
     return blocks.select(F.inline(let(encode_words(F.col("words"), vocabulary), texts))).withColumnRenamed("id", id_col)
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: the number of its tokens and
     checksums of their ids and of the decoded bytes."""
-    vocabulary = Vocabulary(read_ranks())
-    rows = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    sha = lambda data: F.sha2(data, 256)
-    return rows.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sha(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")).alias("ids_sha256"),
-        sha(decode_ids(F.col("ids"), vocabulary)).alias("decoded_sha256"),
-    )
+    rows = encode_documents(read_table(spark, data_dir, "documents"), Vocabulary(read_ranks()))
+    commas = F.octet_length("ids") - F.octet_length(F.replace("ids", F.lit(","), F.lit("")))
+    n_tokens = F.when(F.col("ids") == "", 0).otherwise(commas + 1)
+    return rows.select("doc_id", n_tokens.cast("long").alias("n_tokens"), F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
