@@ -10,8 +10,6 @@ before it crosses the network.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,99 +131,3 @@ def max_lengths(df: DataFrame, cols: list[str]) -> DataFrame:
         F.col("max_length").cast("int").alias("max_length"),
         F.concat(F.lit("varchar("), F.col("max_length").cast("string"), F.lit(")")).alias("suggested_type"),
     )
-
-
-def all_column_fanouts(rows: DataFrame, cols: list[str]) -> DataFrame:
-    """For every ordered pair of different columns (lhs, rhs): the largest
-    number of distinct rhs values sharing one lhs value (NULL a value), and
-    whether the dependency lhs -> rhs holds.
-
-    One narrow aggregation per unordered column pair reads just its two
-    columns, makes the value pairs distinct (map-side first) and counts them
-    per value of either side; all pairs run as one Spark job.  Distinct pairs
-    of the raw rows equal those of the distinct rows, so ``rows`` may be
-    either."""
-    parts = []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1 :]:
-            value_pairs = rows.select(F.col(a).alias("va"), F.col(b).alias("vb")).distinct()
-            for lhs, rhs, side in ((a, b, "va"), (b, a, "vb")):
-                parts.append(
-                    value_pairs.groupBy(side)
-                    .agg(F.count(F.lit(1)).alias("n"))
-                    .agg(F.max("n").alias("max_fanout"))
-                    .select(F.lit(lhs).alias("lhs"), F.lit(rhs).alias("rhs"), "max_fanout")
-                )
-    return reduce(DataFrame.unionByName, parts).withColumn("holds", F.col("max_fanout") == 1)
-
-
-def _minimal_transversals(complements: list[int], n_cols: int) -> list[int]:
-    """All minimal column sets (bitmasks) that intersect every complement."""
-    hitting = [m for m in range(1 << n_cols) if all(m & c for c in complements)]
-    hitting.sort(key=lambda m: bin(m).count("1"))
-    minimal: list[int] = []
-    for m in hitting:
-        if not any(k & m == k for k in minimal):
-            minimal.append(m)
-    return minimal
-
-
-def minimal_keys(distinct_rows: DataFrame, cols: list[str]) -> DataFrame:
-    """Every minimal set of ``cols`` that identifies the distinct rows.
-
-    Hybrid search: a column set is non-unique exactly when it lies inside
-    the *agree set* (the columns on which they are equal) of two distinct
-    rows.  Each round checks all current candidates in one grouping-sets
-    aggregation.  Every group of more than one row yields an agree set from
-    its smallest and largest row, so the aggregation returns witnesses, not
-    just a verdict.  The candidates of the next round are the minimal column
-    sets contained in no known agree set; the search ends when all of them
-    are unique, and they are then exactly the minimal keys.  Only bitmasks
-    travel to the driver; rows never do.
-
-    ``distinct_rows`` should be materialized: each round reads it once."""
-    n = len(cols)
-    full = (1 << n) - 1
-
-    def mask_to_cols(m: int) -> list[str]:
-        return [c for i, c in enumerate(cols) if m >> (n - 1 - i) & 1]
-
-    agree_sets: set[int] = set()
-    candidates = [0] + [1 << (n - 1 - i) for i in range(n)]
-    keys: set[int] = set()
-    rows = distinct_rows.select(*cols)
-    whole = F.struct(*[F.col(c) for c in cols])
-    # Every round rules out a column set or ends the search, and there are finitely many.
-    while todo := [m for m in candidates if m not in keys]:
-        grouped = rows.groupingSets([mask_to_cols(m) for m in todo], *cols).agg(
-            F.grouping_id().alias("gid"),
-            F.count(F.lit(1)).alias("n"),
-            F.min(whole).alias("lo"),
-            F.max(whole).alias("hi"),
-        )
-        bits = [
-            F.when(F.col("lo")[c].eqNullSafe(F.col("hi")[c]), F.lit(1 << (n - 1 - i))).otherwise(F.lit(0))
-            for i, c in enumerate(cols)
-        ]
-        agree = bits[0]
-        for b in bits[1:]:
-            agree = agree.bitwiseOR(b)
-        witnesses = (
-            grouped.where(F.col("n") > 1)
-            .select(F.lit(full).bitwiseXOR(F.col("gid")).alias("cand"), agree.alias("agree"))
-            .distinct()
-            .collect()
-        )
-        violated = {r["cand"] for r in witnesses}
-        keys.update(m for m in todo if m not in violated)
-        agree_sets.update(r["agree"] for r in witnesses)
-        maximal = [a for a in agree_sets if not any(a != b and a & b == a for b in agree_sets)]
-        candidates = _minimal_transversals([full ^ a for a in maximal], n)
-        keys &= set(candidates)
-    out = sorted(keys, key=lambda m: (bin(m).count("1"), -m))
-    schema = T.StructType(
-        [T.StructField("columns", T.ArrayType(T.StringType())), T.StructField("n_cols", T.IntegerType())]
-    )
-    return distinct_rows.sparkSession.createDataFrame(
-        [(mask_to_cols(m), bin(m).count("1")) for m in out], schema
-    )

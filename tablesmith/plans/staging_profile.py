@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import profile
+from ..operators import dependencies, profile
 from ..schemas import OUTCOMES_COLUMN, STAGING_COLUMNS, TERMS_COLUMN
 from ..sources.tables import staging
+from ..workspace import run_dir
 
 # The view that holds the distinct staging rows once published.
 DISTINCT_VIEW = "staging_distinct"
@@ -87,12 +88,59 @@ def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minimal_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minimal column set that identifies the distinct rows."""
-    return profile.minimal_keys(dedup_view(spark, data_dir), STAGING_COLUMNS)
+    keys = dependencies.minimal_keys(dependencies.code_columns(staging(spark, data_dir), STAGING_COLUMNS))
+    return spark.createDataFrame([(k, len(k)) for k in keys], "columns array<string>, n_cols int")
 
 
 def fd_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single-column dependency between staging columns, with its fan-out."""
-    return profile.all_column_fanouts(staging(spark, data_dir), STAGING_COLUMNS)
+    return dependencies.column_fanouts(dependencies.code_columns(staging(spark, data_dir), STAGING_COLUMNS))
+
+
+def normal_form_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dependency that makes the staging table repeat a fact: its
+    determinant is no key, so the dependent belongs in a table of its own.
+    is_partial marks those on a part of the four-column key."""
+    found = dependencies.minimal_dependencies(dependencies.code_columns(staging(spark, data_dir), STAGING_COLUMNS))
+    rows = [(lhs, rhs, set(lhs) < set(KEY4) and rhs not in KEY4) for lhs, rhs in found]
+    return spark.createDataFrame(rows, "determinant array<string>, dependent string, is_partial boolean")
+
+
+def split_columns(cols: list[str], determines: set[tuple[str, str]]) -> list[list[str]]:
+    """Part ``cols`` until no column determines some of the others but not all:
+    it and what it determines go to a table of their own."""
+    for c in cols:
+        fixed = [o for o in cols if o == c or (c, o) in determines]
+        if 1 < len(fixed) < len(cols):
+            rest = [o for o in cols if o == c or o not in fixed]
+            return split_columns(fixed, determines) + split_columns(rest, determines)
+    return [cols]
+
+
+def schema_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the staging table along the dependencies between its columns and
+    write the tables, named after their first column and number.
+
+    A pair of columns keeps its values in every table that holds both, so one
+    pass settles all splits.  Fails if the tables, joined on the columns they
+    share, don't give back the distinct staging rows."""
+    out_dir = out_dir or run_dir(spark, "schema_split")
+    rows = profile.deduplicate(staging(spark, data_dir))
+    coded = dependencies.code_columns(rows, STAGING_COLUMNS)
+    determines = {(r["lhs"], r["rhs"]) for r in dependencies.column_fanouts(coded).where("holds").collect()}
+    tables = split_columns(STAGING_COLUMNS, determines)
+    report, joined = [], None
+    for i, cols in enumerate(tables):
+        path = f"{out_dir}/{i:02d}_{cols[0]}"
+        rows.select(*cols).distinct().write.parquet(path)
+        key = next((c for c in cols if all(o == c or (c, o) in determines for o in cols)), None)
+        report.append((cols, key, spark.read.parquet(path).count()))
+    for cols in reversed([t for t in tables]):  # the last table holds what no other column determines
+        part = coded.select(*cols).distinct()
+        joined = part if joined is None else joined.join(part, [c for c in cols if c in joined.columns])
+    if joined.count() != coded.count() or not joined.select(*coded.columns).exceptAll(coded).isEmpty():
+        raise ValueError("the split tables don't give back the staging rows")
+    return spark.createDataFrame(report, "columns array<string>, key_column string, n_rows bigint")
 
 
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:

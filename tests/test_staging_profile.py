@@ -3,12 +3,14 @@ the key search on small hand-made tables."""
 
 from __future__ import annotations
 
+import os
+import random
 from itertools import combinations
 
 import pandas as pd
 import pytest
 
-from tablesmith.operators import profile
+from tablesmith.operators import dependencies, profile
 from tablesmith.plans import staging_profile as sp
 
 from .conftest import assert_same_rows, duck_rows, spark_rows
@@ -58,6 +60,21 @@ def brute_force_minimal_keys(pdf: pd.DataFrame) -> set[tuple[str, ...]]:
     return {s for s in unique if not any(set(t) < set(s) for t in unique)}
 
 
+def brute_force_dependencies(pdf: pd.DataFrame) -> set[tuple[tuple[str, ...], str]]:
+    cols, rows = list(pdf.columns), [tuple(r) for r in pdf.drop_duplicates().itertuples(index=False)]
+    found = set()
+    for size in range(len(cols)):
+        for lhs in combinations(range(len(cols)), size):
+            groups = {}
+            for r in rows:
+                groups.setdefault(tuple(r[i] for i in lhs), []).append(r)
+            for rhs in set(range(len(cols))) - set(lhs):
+                holds = all(len({r[rhs] for r in g}) == 1 for g in groups.values())
+                if holds and not any(set(part) < set(lhs) and to == rhs for part, to, _ in found):
+                    found.add((lhs, rhs, any(len(g) > 1 for g in groups.values())))
+    return {(tuple(cols[i] for i in lhs), cols[rhs]) for lhs, rhs, shared in found if shared}
+
+
 @pytest.mark.parametrize(
     "rows",
     [
@@ -71,8 +88,26 @@ def test_minimal_keys_equal_brute_force(spark, rows):
     cols = ["a", "b", "c", "d"]
     pdf = pd.DataFrame(rows, columns=cols, dtype=object)
     df = spark.createDataFrame(rows, "a int, b string, c string, d string")
-    got = {tuple(r["columns"]) for r in profile.minimal_keys(df.distinct(), cols).collect()}
-    assert got == brute_force_minimal_keys(pdf)
+    coded = dependencies.code_columns(df, cols)
+    assert set(map(tuple, dependencies.minimal_keys(coded))) == brute_force_minimal_keys(pdf)
+    assert {(tuple(lhs), rhs) for lhs, rhs in dependencies.minimal_dependencies(coded)} == brute_force_dependencies(pdf)
+
+
+def test_dependencies_of_wider_tables_equal_brute_force(spark):
+    rng = random.Random(4)
+    rows = [(a, a % 3, rng.choice([None, 1, 2]), b, a * b % 5, 7) for a in range(12) for b in range(rng.randrange(5))]
+    cols = list("abcdef")
+    coded = dependencies.code_columns(spark.createDataFrame(rows, "a int, b int, c int, d int, e int, f int"), cols)
+    pdf = pd.DataFrame(rows, columns=cols, dtype=object)
+    assert {(tuple(lhs), rhs) for lhs, rhs in dependencies.minimal_dependencies(coded)} == brute_force_dependencies(pdf)
+    assert dependencies.minimal_dependencies(coded.limit(0)) == []
+
+
+def test_split_tables_hold_each_fact_once(spark, sf001, tmp_path):
+    tables = {tuple(r["columns"]): (r["key_column"], r["n_rows"]) for r in sp.schema_split(spark, sf001, str(tmp_path / "t")).collect()}
+    assert tables["product_code", "description"] == ("product_code", 44)
+    assert tables[tuple(sp.KEY4)][0] is None
+    assert len(os.listdir(tmp_path / "t")) == len(tables)
 
 
 def test_minimal_candidate_keys_on_staging(spark, sf001):
