@@ -70,38 +70,53 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
 SEEN_BUCKETS = 256
 
 
-def take_first_deliveries(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """The lines of one micro-batch not delivered before, each from its
-    earliest load in the batch.  The lines are stored under
-    ``store/lines/batch_id=N`` and their keys recorded in ``store/seen``
-    (partitioned by a hash of the file name).  Returns the new lines as stored.
+def take_first_deliveries(batch: DataFrame, batch_id: int, store: str) -> tuple[DataFrame, DataFrame | None]:
+    """Take the lines of one micro-batch that no earlier load has delivered.
+
+    Files may land in any order.  The lines are stored under
+    ``store/lines/batch_id=N``, and their keys and load times are recorded in
+    ``store/seen`` (partitioned by a hash of the file name).  A line that was
+    taken before counts again only if it was loaded earlier; the one it
+    replaces is then no longer a first delivery.  Returns the lines taken, as
+    stored, and the lines they replace, if any.
 
     Replaying a batch ignores the keys the batch itself recorded, so it
     yields the same lines again."""
     spark = batch.sparkSession
+    key = ["file_name", "line_no"]
     seen_path = os.path.join(store, "seen")
-    first = dl.first_deliveries(batch)
+    new = dl.first_deliveries(batch)
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(SEEN_BUCKETS)).cast("int")
-    new = first
+    seen = None
     if path_exists(spark, seen_path):
         buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
-        seen = (
-            spark.read.schema("file_name string, line_no long, batch_id long, bucket int")
-            .parquet(seen_path)
-            .where(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
-            .select("file_name", "line_no")
-        )
-        new = first.join(seen, ["file_name", "line_no"], "left_anti")
-    staged = os.path.join(store, "lines", f"batch_id={batch_id}")
+        known = spark.read.schema("file_name string, line_no long, loaded_at timestamp, batch_id long, bucket int").parquet(seen_path)
+        known = known.where(F.col("bucket").isin(buckets) & (F.col("batch_id") < batch_id))
+        seen = known.groupBy(*key).agg(F.min(F.struct("loaded_at", "batch_id")).alias("held"))
+        new = new.join(seen, key, "left").where(F.col("held").isNull() | (F.col("loaded_at") < F.col("held.loaded_at"))).drop("held")
+    lines = os.path.join(store, "lines")
+    staged = os.path.join(lines, f"batch_id={batch_id}")
     new.write.mode("overwrite").parquet(staged)
     taken = spark.read.parquet(staged)
+    replaced = None
+    if seen is not None:
+        held = taken.select(*key).join(seen, key).select(*key, "held.*")
+        batches = [r[0] for r in held.select("batch_id").distinct().collect()]
+        if batches:
+            earlier = spark.read.parquet(lines).where(F.col("batch_id").isin(batches))
+            replaced = earlier.join(held, [*key, "loaded_at", "batch_id"], "left_semi").select(*taken.columns)
     (
-        taken.select("file_name", "line_no", F.lit(batch_id).cast("long").alias("batch_id"), bucket.alias("bucket"))
+        taken.select(*key, "loaded_at", F.lit(batch_id).cast("long").alias("batch_id"), bucket.alias("bucket"))
         .write.mode("append")
         .partitionBy("bucket")
         .parquet(seen_path)
     )
-    return taken
+    return taken, replaced
+
+
+def read_first_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of a store from its earliest load, whenever that landed."""
+    return dl.first_deliveries(spark.read.parquet(path).select(*DELIVERY_LINES.column_names)).select(*DELIVERY_LINES.column_names)
 
 
 # --------------------------------------------------------------------------
@@ -137,10 +152,14 @@ def dedup_lines(lines: DataFrame, out_dir: str) -> str:
 
 def _on_first_parsed(out_dir: str, handle: Callable[[DataFrame, int], None]):
     """A foreachBatch writer that hands the batch's first-delivered lines
-    that parse to ``handle``."""
+    that parse to ``handle``: with ``change`` 1, and those they replace with
+    -1, so that sums over all batches count each line once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        handle(dl.accepted(dl.parse_lines(take_first_deliveries(batch, batch_id, out_dir))), batch_id)
+        taken, replaced = take_first_deliveries(batch, batch_id, out_dir)
+        parsed = lambda lines, change: dl.accepted(dl.parse_lines(lines)).withColumn("change", F.lit(change))
+        rows = parsed(taken, 1)
+        handle(rows if replaced is None else rows.unionByName(parsed(replaced, -1)), batch_id)
 
     return write
 
@@ -154,9 +173,9 @@ def quarter_counts(lines: DataFrame, out_dir: str) -> str:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.select(
-            quarter_label("fda_first_received_report_date").alias("quarter"), "product_type", "report_id"
+            quarter_label("fda_first_received_report_date").alias("quarter"), "product_type", "report_id", "change"
         )
-        partial = keyed.groupBy("quarter", "product_type", "report_id").agg(F.count(F.lit(1)).alias("n_lines"))
+        partial = keyed.groupBy("quarter", "product_type", "report_id").agg(F.sum("change").alias("n_lines"))
         batch_folder_sink(path)(partial, batch_id)
 
     run_to_end(lines, _on_first_parsed(out_dir, handle), os.path.join(out_dir, "checkpoint"))
@@ -166,7 +185,7 @@ def quarter_counts(lines: DataFrame, out_dir: str) -> str:
 def read_quarter_counts(spark: SparkSession, path: str) -> DataFrame:
     per_report = spark.read.parquet(path).groupBy("quarter", "product_type", "report_id").agg(
         F.sum("n_lines").alias("n_lines")
-    )
+    ).where("n_lines > 0")
     return per_report.groupBy("quarter", "product_type").agg(
         F.sum("n_lines").cast("long").alias("n_lines"), F.count(F.lit(1)).alias("n_reports")
     )
@@ -184,6 +203,7 @@ def late_lines(lines: DataFrame, out_dir: str, days: int = 90) -> str:
             "loaded_at",
             F.col("fda_first_received_report_date").alias("received_date"),
             F.datediff(utc_date("loaded_at"), "fda_first_received_report_date").alias("days_late"),
+            "change",
         ).where(F.col("days_late") > days)
         batch_folder_sink(path)(flagged, batch_id)
 
@@ -191,6 +211,12 @@ def late_lines(lines: DataFrame, out_dir: str, days: int = 90) -> str:
     return path
 
 
+def read_late_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The flagged lines that no earlier delivery has replaced."""
+    columns = ["file_name", "line_no", "loaded_at", "received_date", "days_late"]
+    return spark.read.parquet(path).groupBy(*columns).agg(F.sum("change").alias("n")).where("n > 0").select(*columns)
+
+
 def daily_code_counts(lines: DataFrame, out_dir: str) -> str:
     """Running count of lines per product code in one-day windows of load
     time.  Each micro-batch stores its window counts; reading sums them."""
@@ -198,7 +224,7 @@ def daily_code_counts(lines: DataFrame, out_dir: str) -> str:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(F.window("loaded_at", "1 day").alias("w"), "product_code").agg(
-            F.count(F.lit(1)).alias("n_lines")
+            F.sum("change").alias("n_lines")
         )
         out = counts.select(utc_date(F.col("w.start")).alias("load_date"), "product_code", "n_lines")
         batch_folder_sink(path)(out, batch_id)
@@ -210,7 +236,7 @@ def daily_code_counts(lines: DataFrame, out_dir: str) -> str:
 def read_daily_code_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).groupBy("load_date", "product_code").agg(
         F.sum("n_lines").cast("long").alias("n_lines")
-    )
+    ).where("n_lines > 0")
 
 
 def report_upsert(lines: DataFrame, out_dir: str) -> str:
@@ -255,7 +281,7 @@ def stream_file_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Each delivered line once, from its first delivery."""
     out_dir = out_dir or run_dir(spark, "stream_file_dedup")
     path = dedup_lines(_lines(spark, data_dir), out_dir)
-    return spark.read.parquet(path).select(*DELIVERY_LINES.column_names)
+    return read_first_deliveries(spark, path)
 
 
 def stream_quarter_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -268,7 +294,7 @@ def stream_late_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Delivered lines received more than 90 days before their file was loaded."""
     out_dir = out_dir or run_dir(spark, "stream_late_lines")
     path = late_lines(_lines(spark, data_dir), out_dir)
-    return spark.read.parquet(path).select("file_name", "line_no", "loaded_at", "received_date", "days_late")
+    return read_late_lines(spark, path)
 
 
 def stream_report_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -94,3 +94,25 @@ def test_late_resends_and_split_deliveries(spark, tmp_path):
     assert spark.read.parquet(lines).count() == 4
     # The table may be a folder of part files.
     assert st.stream_file_dedup(spark, str(tmp_path)).count() == 4
+
+
+def test_loads_may_land_in_any_order(spark, sf001, tmp_path):
+    days = _land_by_day(spark, sf001, str(tmp_path / "days"))
+    late = [("a.csv", 2, "2023-01-20", "R1", "A"), ("a.csv", 3, "2023-01-20", "R1", "A")]
+    early = [("a.csv", 2, "2023-01-10", "R2", "B")]
+    stores = {}
+    for name, order in (("forward", [early, late]), ("backward", [late, early])):
+        landing = tmp_path / name / "delivery_lines.parquet"
+        for path in days if name == "forward" else reversed(days):
+            spark.read.parquet(path).coalesce(1).write.mode("append").parquet(str(landing))
+        stream = lambda: st.line_stream(spark, str(landing), files_per_batch=1)
+        out = [str(tmp_path / name / job) for job in ("lines", "quarters", "late", "codes")]
+        jobs = (st.dedup_lines, st.quarter_counts, st.late_lines, st.daily_code_counts)
+        for rows in [None, *order]:
+            if rows:
+                _lines_of(spark, rows).coalesce(1).write.mode("append").parquet(str(landing))
+            paths = [job(stream(), folder) for job, folder in zip(jobs, out)]
+        readers = (st.read_first_deliveries, st.read_quarter_counts, st.read_late_lines, st.read_daily_code_counts)
+        stores[name] = [spark_rows(read(spark, path)) for read, path in zip(readers, paths)]
+    for forward, backward in zip(*stores.values()):
+        assert_same_rows(forward, backward)
