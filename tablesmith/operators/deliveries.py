@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from ..functions.dates import parse_date
 from ..schemas import DELIVERY_LINEAGE, DELIVERY_TEXT_FIELDS, STAGING_COLUMNS
+from ..workspace import materialize
+from .joins import broadcast_if_small
 
 # A plain decimal number with at most two fraction digits.
 AGE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
@@ -155,3 +157,16 @@ def report_versions(base: DataFrame, delivered: DataFrame) -> DataFrame:
     )
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in version])
     return rows.join(spans, same).select(*STAGING_COLUMNS, "version", "valid_from", "valid_to")
+
+
+def changed_rows(view: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What upserting ``delivered`` (lines that parse) changes in ``view``, the
+    distinct staging rows: rows that enter it (change 'added') or leave it
+    ('removed').  A delivered report replaces its earlier rows, so only reports
+    that were delivered are compared; all other rows stay where they are."""
+    new = latest_delivery_rows(delivered).select(*STAGING_COLUMNS).distinct()
+    ids = broadcast_if_small(materialize(delivered.select("report_id").distinct()))
+    old = view.select(*STAGING_COLUMNS).join(ids, "report_id", "left_semi")
+    both = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
+    sides = both.groupBy(*STAGING_COLUMNS).agg(F.sum("side").alias("side")).where("side <> 0")
+    return sides.select(*STAGING_COLUMNS, F.when(F.col("side") > 0, "added").otherwise("removed").alias("change"))

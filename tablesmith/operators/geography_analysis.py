@@ -49,6 +49,34 @@ def population_yearly_change(country_stats: DataFrame) -> DataFrame:
     )
 
 
+def fill_yearly_gaps(country_stats: DataFrame, columns: tuple[str, ...] = ("population", "gdp")) -> DataFrame:
+    """One row per country and year, from the country's first year to its last,
+    over the years that any country has.  A missing value between two reported
+    ones lies on the straight line between them, rounded to a whole number,
+    halves away from zero; ``<column>_filled`` marks it.  Of several values of
+    a year the largest counts.
+
+    The windows run over one row per calendar year of a country."""
+    reported = country_stats.groupBy("country_id", "year").agg(*(F.max(c).alias(c) for c in columns))
+    spans = reported.groupBy("country_id").agg(F.min("year").alias("first"), F.max("year").alias("last"))
+    years = country_stats.agg(F.array_sort(F.collect_set("year")).alias("years"))  # calendar years
+    every = F.lit(years.first()["years"] or []).cast("array<int>")
+    grid = spans.select("country_id", F.explode(F.filter(every, lambda y: y.between(F.col("first"), F.col("last")))).alias("year"))
+    rows = grid.join(reported, ["country_id", "year"], "left")
+    by_year = Window.partitionBy("country_id").orderBy("year")
+    before, after = by_year.rowsBetween(Window.unboundedPreceding, -1), by_year.rowsBetween(1, Window.unboundedFollowing)
+    values, marks = [], []
+    for c in columns:
+        known = F.when(F.col(c).isNotNull(), F.struct("year", F.col(c).cast("decimal(20,0)").alias("value")))
+        low, high = F.last(known, ignorenulls=True).over(before), F.first(known, ignorenulls=True).over(after)
+        span = high["year"] - low["year"]
+        total = low["value"] * (high["year"] - F.col("year")) + high["value"] * (F.col("year") - low["year"])
+        line = F.signum(total).cast("int") * F.floor((2 * F.abs(total) + span) / (2 * span))
+        values.append(F.coalesce(F.col(c), line.cast(country_stats.schema[c].dataType)).alias(c))
+        marks.append((F.col(c).isNull() & line.isNotNull()).alias(f"{c}_filled"))
+    return rows.select("country_id", "year", *values, *marks)
+
+
 def gdp_per_capita_top(
     continents: DataFrame, regions: DataFrame, countries: DataFrame, country_stats: DataFrame, year: int = 2018, k: int = 3
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_ratio, scaled
+from .keys import assign_ids
 
 
 def stat_years(country_stats: DataFrame) -> DataFrame:
@@ -24,16 +25,28 @@ def stat_years(country_stats: DataFrame) -> DataFrame:
     return country_stats.select("year").where(F.col("year").isNotNull()).distinct().orderBy(F.desc("year"))
 
 
-def first_countries(countries: DataFrame, n: int = 5) -> DataFrame:
-    """Names of the first ``n`` countries by name in binary order, NULLs last."""
+def first_countries(countries: DataFrame, n: int = 5, collation: str | None = None) -> DataFrame:
+    """Names of the first ``n`` countries by name, NULLs last: in binary order
+    or in that of ``collation``, such as UNICODE."""
+    name = F.collate("name", collation) if collation else F.col("name")
     return (
         countries.select("name", "country_id")
-        .orderBy(F.asc_nulls_last("name"), F.asc_nulls_last("country_id"))
+        .orderBy(F.asc_nulls_last(name), F.asc_nulls_last("country_id"))
         .limit(n)
         .select("name")
     )
 
 
+def country_register(countries: DataFrame, collation: str = "UNICODE") -> DataFrame:
+    """All countries with the position of their name in the alphabetical order
+    of ``collation``.  Equal names share a position and the next one skips;
+    NULLs come last.  Rows are sorted in ranges, so no task holds them all."""
+    name = F.collate("name", collation)
+    numbered = assign_ids(countries.select("country_id", "name"), [F.asc_nulls_last(name), F.asc("country_id")], "n")
+    first = numbered.groupBy(name.alias("same")).agg(F.min("n").alias("position"))
+    return numbered.join(first, name.eqNullSafe(F.col("same"))).select("position", "country_id", "name")
+
+
 def top_gdp(countries: DataFrame, country_stats: DataFrame, year: int = 2018, n: int = 5) -> DataFrame:
     """The ``n`` largest GDPs of ``year`` with the country name; NULL GDP ranks first."""
     stats = country_stats.where(F.col("year") == year).select("country_id", "gdp")

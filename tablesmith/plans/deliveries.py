@@ -17,19 +17,23 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import deliveries as dl
+from ..operators.joins import broadcast_if_small
 from ..operators.keys import extend_ids
 from ..operators.normalize import CaersModel
+from ..operators.profile import publish_distinct
 from ..schemas import DELIVERY_LINEAGE, DELIVERY_LINES, STAGING, STAGING_COLUMNS
 from ..sources.raw_files import load_raw_files
 from ..sources.sinks import write_table
 from ..sources.tables import delivery_lines, read_table, staging
-from ..workspace import run_dir
+from ..workspace import materialize, run_dir
+from .staging_profile import DISTINCT_VIEW, dedup_view
 
 # Report-level fields that must agree across the rows of one report.
 REPORT_FIELDS = [
@@ -187,6 +191,24 @@ def staging_report_merge(spark: SparkSession, data_dir: str, target: str | None
     return merge_reports(spark, staging(spark, data_dir), delivery_lines(spark, data_dir), target)
 
 
+def refresh_distinct_view(view: DataFrame, lines: DataFrame, view_name: str) -> DataFrame:
+    """Bring ``view``, the distinct staging rows, up to date after ``lines`` were
+    delivered and publish it as ``view_name``.  Returns the rows that entered or
+    left it; the same deliveries again change nothing."""
+    changes = materialize(dl.changed_rows(view, dl.accepted(dl.parse_lines(lines))))
+    rows = lambda change: changes.where(F.col("change") == change).select(*STAGING_COLUMNS)
+    gone = broadcast_if_small(materialize(rows("removed").select(*(F.col(c).alias(f"_{c}") for c in STAGING_COLUMNS))))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STAGING_COLUMNS])
+    publish_distinct(view.join(gone, same, "left_anti").unionByName(rows("added")), view_name)
+    return changes
+
+
+def dedup_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that all deliveries add to the published distinct staging rows or
+    remove from them."""
+    return refresh_distinct_view(dedup_view(spark, data_dir), delivery_lines(spark, data_dir), DISTINCT_VIEW)
+
+
 def report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every version of each report with the time span in which it held."""
     out_dir = out_dir or run_dir(spark, "report_history")
@@ -369,3 +391,12 @@ UNION ALL
 SELECT (SELECT max(product_id) FROM p) + row_number() OVER (ORDER BY product_code, product_type, product),
        product_code, product_type, product, true FROM new
 """
+
+_COLUMNS = ", ".join(STAGING_COLUMNS)
+
+DEDUP_VIEW_REFRESH_SQL = f"""
+WITH before AS (SELECT DISTINCT {_COLUMNS} FROM report_products),
+after AS (SELECT DISTINCT {_COLUMNS} FROM ({STAGING_REPORT_MERGE_SQL}))
+SELECT *, 'added' AS change FROM (SELECT * FROM after EXCEPT SELECT * FROM before)
+UNION ALL SELECT *, 'removed' FROM (SELECT * FROM before EXCEPT SELECT * FROM after)
+"""

@@ -35,6 +35,18 @@ def first_countries(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
     return reports.first_countries(countries, n)
 
 
+def country_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All countries in the alphabetical order that readers expect."""
+    (countries,) = _t(spark, data_dir, "countries")
+    return reports.country_register(countries)
+
+
+def country_stats_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly statistics with the gaps of each country filled."""
+    (stats,) = _t(spark, data_dir, "country_stats")
+    return ga.fill_yearly_gaps(stats)
+
+
 def top_gdp(spark: SparkSession, data_dir: str, year: int = 2018, n: int = 5) -> DataFrame:
     """Five largest economies of 2018."""
     countries, stats = _t(spark, data_dir, "countries", "country_stats")

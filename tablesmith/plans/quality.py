@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.ages import whole_years
 from ..functions.text import split_list
 from ..operators import constraints as cons
+from ..operators.references import discover_references
 from ..schemas import ELEMENT_WIDTH, GEOGRAPHY, MODEL_WIDTHS, OUTCOMES_COLUMN, TERMS_COLUMN
 from ..sources.sinks import write_table
 from ..sources.tables import geography_tables, read_table, staging
@@ -80,6 +81,11 @@ def relationship_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return direct.unionByName(via)
 
 
+def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the geography tables that refer to others, by their values alone."""
+    return discover_references(geography_tables(spark, data_dir))
+
+
 def geography_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violating rows of every declared geography constraint, one row per constraint."""
     return cons.constraint_report(GEOGRAPHY, geography_tables(spark, data_dir))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import spelling
 from ..operators import staging_analysis as sa
 from ..sources.tables import staging
 
@@ -23,6 +24,11 @@ def event_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.event_date_anomalies(staging(spark, data_dir))
 
 
+def misspelling_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names and symptom terms that are one letter apart."""
+    return spelling.misspelling_candidates(staging(spark, data_dir))
+
+
 def term_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 pairs of symptom terms reported together most often."""
     return sa.term_cooccurrence_top(staging(spark, data_dir))
