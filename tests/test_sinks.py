@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from decimal import Decimal
 
@@ -71,3 +72,24 @@ def test_csv_load_fails_whole_on_one_bad_value(spark):
     with pytest.raises(Exception):
         load_csv(spark, src, spec, out)
     assert not os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_one_csv_file_with_quoted_breaks_is_read_in_many_tasks(spark, tmp_path):
+    rng = random.Random(8)
+    # made-up fields for the test, with quotes, commas and breaks of both kinds
+    field = lambda: "".join(rng.choice(["a", "b", "é", ",", '"', "\n", "\r\n", " ", "\\"]) for _ in range(rng.randrange(0, 30)))
+    rows = [(i, field() or None, field()) for i in range(4000)]
+    quote = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    text = '"n","a\nb",c\r\n' + "".join(f"{n},{quote(a)},{quote(b)}\r\n" for n, a, b in rows)
+    (tmp_path / "in.csv").write_bytes(text.encode("latin-1"))
+    spec = TableSpec("t", (ColumnSpec("n", T.LongType()), ColumnSpec("a", T.StringType()), ColumnSpec("b", T.StringType())))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k, v in zip(before, ("7000", "0")):
+            spark.conf.set(k, v)
+        assert spark.read.text(str(tmp_path / "in.csv")).rdd.getNumPartitions() > 10
+        got = load_csv(spark, str(tmp_path / "in.csv"), spec, str(tmp_path / "out"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(map(tuple, got.collect())) == rows
