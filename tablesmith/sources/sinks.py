@@ -6,14 +6,17 @@ callers see exactly what was stored.
 
 from __future__ import annotations
 
+import os
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.keys import assign_ids
 from ..schemas import TableSpec
+from ..workspace import complete_folders
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -32,11 +35,23 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def table_folder(spark: SparkSession, path: str) -> str:
+    """Where the rows of the table at ``path`` lie: in its last complete
+    version, or in ``path`` itself if it was never replaced."""
+    versions = [name for name in complete_folders(spark, path) if name.startswith("version-")]
+    return os.path.join(path, versions[-1]) if versions else path
+
+
 def replace_table(df: DataFrame, spec: TableSpec, path: str) -> DataFrame:
-    """Drop any table at ``path`` and recreate it from ``df`` with the
-    declared column types; later reads see only the new rows.  Running it
-    again with the same rows gives the same table."""
-    return write_table(conform(df, spec), path, mode="overwrite")
+    """Replace the table at ``path`` by the rows of ``df`` in the declared types.
+
+    Each replacement is a folder of its own, which counts once it is complete,
+    so a write that fails leaves the earlier rows readable.  Read the table from
+    :func:`table_folder`.  Earlier versions stay until someone clears them.
+    Running it again with the same rows gives the same table."""
+    taken = [int(name.split("-")[1]) for name in complete_folders(df.sparkSession, path) if name.startswith("version-")]
+    folder = f"version-{max(taken, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    return write_table(conform(df, spec), os.path.join(path, folder))
 
 
 class BatchRejected(ValueError):
@@ -114,6 +129,7 @@ def append_rows(
     :class:`BatchRejected`.  Omitted columns take NULL.  Returns the table
     after the append."""
     spark = batch.sparkSession
+    path = table_folder(spark, path)
     existing = spark.read.schema(spec.struct).parquet(path)
     violations = batch_violations(existing, batch, spec, parents)
     if not violations.isEmpty():

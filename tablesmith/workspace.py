@@ -77,3 +77,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, jpath = _path(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that hold a completely written table."""
+    fs, jpath = _path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted(n for n in names if fs.exists(hadoop(os.path.join(path, n), "_SUCCESS")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.schemas import GEOGRAPHY, STAGING, ColumnSpec, TableSpec
 from tablesmith.sources.csv import load_csv
-from tablesmith.sources.sinks import BatchRejected, append_rows, replace_table, write_table
+from tablesmith.sources.sinks import BatchRejected, append_rows, replace_table, table_folder, write_table
 from pyspark.sql import types as T
 
 STATS = GEOGRAPHY["country_stats"]
@@ -33,6 +33,20 @@ def test_replace_drops_earlier_rows_and_keeps_types(spark):
     assert [tuple(r) for r in again.collect()] == [(2, 2000, None, None)]
 
 
+def test_a_failed_replacement_keeps_the_earlier_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    replace_table(_stats(spark, [(1, 1990, 5, None)]), STATS, path)
+    broken = _stats(spark, [(2, 2000, 6, None)]).withColumn("population", F.raise_error(F.lit("stopped half-way")).cast("int"))
+    with pytest.raises(Exception, match="stopped half-way"):
+        replace_table(broken, STATS, path)
+    read = lambda: [tuple(r)[:2] for r in spark.read.parquet(table_folder(spark, path)).collect()]
+    assert read() == [(1, 1990)]
+    append_rows(_stats(spark, [(1, 1991, 5, None)]), STATS, path, {"countries": spark.createDataFrame([(1,)], "country_id long")})
+    assert sorted(read()) == [(1, 1990), (1, 1991)]
+    replace_table(_stats(spark, [(3, 2001, 5, None)]), STATS, path)
+    assert read() == [(3, 2001)]
+
+
 def test_append_accepts_a_clean_batch_and_rejects_a_bad_one(spark):
     work = tempfile.mkdtemp(prefix="append-")
     path = os.path.join(work, "t")
