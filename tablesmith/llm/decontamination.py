@@ -33,8 +33,8 @@ def split_words(data: bytes | None) -> list[bytes]:
 class WindowIndex:
     """Windows of items, by their rarest word."""
 
-    def __init__(self, items: list[tuple[str, bytes]], document_counts: dict[bytes, int], width: int):
-        self.windows: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
+    def __init__(self, items: list[tuple[str | None, bytes]], document_counts: dict[bytes, int], width: int):
+        self.windows: dict[tuple[bytes, ...], set[str | None]] = defaultdict(set)
         self.by_word: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
         for item, text in items:
             words = split_words(text)
@@ -56,7 +56,7 @@ class WindowIndex:
                     if start >= 0 and start + n <= len(words) and (window := tuple(words[start : start + n])) in self.windows:
                         spans.add((start, start + n))
                         items |= self.windows[window]
-        return sorted(spans), items
+        return sorted(spans), items - {None}
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -69,10 +69,10 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def read_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+def read_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The benchmark's items in blocks of bounded size."""
     block, size = [], 0
-    for r in benchmark.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null and text is not null").toLocalIterator():
+    for r in benchmark.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("binary").alias("text")).where("text is not null").toLocalIterator():
         if block and size + len(r["text"]) > block_bytes:
             yield block
             block, size = [], 0
@@ -103,8 +103,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
     The benchmark is sent to the executors in blocks of ``block_bytes``, and a
     task indexes one block at a time, so its memory does not grow with the
-    benchmark.  Null texts have no words.  Items without words or an id are
-    never found, and repeated items count once."""
+    benchmark.  Null texts have no words.  Items without words are never found,
+    those without an id give spans but are not listed, and repeated items count
+    once."""
     context = docs.sparkSession.sparkContext
     blocks = []
     for block in read_blocks(benchmark, item_id, item_text, block_bytes):

@@ -15,6 +15,7 @@ run covers.  An article under several URLs, or a quotation, stays.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -72,6 +73,7 @@ def read_blocks(html: str | None) -> list[tuple[int, str]]:
     blocks: list[tuple[int, str]] = []
     held: list[str] = []
     open_elements: list[tuple[str, int]] = []
+    n_open = Counter()  # by tag, so that a closing tag without an opening one costs nothing
     zone, at, html = LOOSE, 0, html or ""
 
     def end_block() -> None:
@@ -91,10 +93,12 @@ def read_blocks(html: str | None) -> list[tuple[int, str]]:
         if tag in _CONTAINERS:
             if not m["close"]:
                 open_elements.append((tag, zone))
+                n_open[tag] += 1
                 zone = _zone(tag, m["attributes"], zone)
-            elif any(name == tag for name, _ in open_elements):
+            elif n_open[tag]:
                 while True:
                     name, zone = open_elements.pop()
+                    n_open[name] -= 1
                     if name == tag:
                         break
     held.append(html[at:])

@@ -40,7 +40,7 @@ RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 18, "AKIA"),
     SecretRule("hex", r"[0-9a-f]{16,}", 0, 16),
     SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 0, "PRIVATE KEY"),
-    SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0, "eyJ"),
+    SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0, "eyJ"),
     SecretRule("login", r"[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:[^\s:/@]{1,128}@", 0, 0, "://"),
 )
 #: Kinds whose spans are digested on their own.
