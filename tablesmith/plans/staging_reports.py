@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import spelling
+from ..operators import report_groups, spelling
 from ..operators import staging_analysis as sa
 from ..sources.tables import staging
 
@@ -29,6 +29,11 @@ def misspelling_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.misspelling_candidates(staging(spark, data_dir))
 
 
+def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that probably describe one event under several report numbers."""
+    return report_groups.duplicate_report_groups(staging(spark, data_dir))
+
+
 def term_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 pairs of symptom terms reported together most often."""
     return sa.term_cooccurrence_top(staging(spark, data_dir))
