@@ -1,10 +1,10 @@
 """Split a flat table into a normalized model.
 
-Three generic operators do the work: :func:`extract_lookup` moves a
+A few generic operators do the work: :func:`extract_lookup` moves a
 functional dependency into its own table, :func:`extract_dimension` makes
 one row per distinct attribute combination with a dense id, and
-:func:`extract_multivalued` turns a separated list column into a value
-dictionary plus a bridge table.  :class:`CaersModel` applies them to the
+:func:`extract_values` with :func:`link_values` turn a separated list column
+into a value dictionary and a bridge table.  :class:`CaersModel` applies them to the
 adverse-event staging table to build the eight-table model.
 """
 
@@ -61,18 +61,21 @@ def attach_ids(facts: DataFrame, dim: DataFrame, keys: list[str], id_name: str)
     return facts.join(d, cond, "inner").drop(*[f"__d_{k}" for k in keys])
 
 
-def extract_multivalued(
-    df: DataFrame, id_col: str, list_col: str, value_name: str, value_id: str, sep: str = LIST_SEPARATOR
-) -> tuple[DataFrame, DataFrame]:
-    """Split a list column into a dictionary (value_id, value_name) numbered
-    in binary order, and a bridge (id_col, value_id) of distinct pairs."""
-    exploded = df.select(id_col, F.explode(F.array_distinct(split_list(list_col, sep))).alias(value_name))
-    numbered = assign_ids(exploded.select(value_name).distinct(), [value_name], value_id)
+def extract_values(df: DataFrame, list_col: str, value_name: str, value_id: str, sep: str = LIST_SEPARATOR) -> DataFrame:
+    """The distinct elements of a list column, numbered in binary order.
+    Equal lists are split once."""
+    elements = df.select(list_col).distinct().select(F.explode(split_list(list_col, sep)).alias(value_name))
+    numbered = assign_ids(elements.distinct(), [value_name], value_id)
     values = numbered.select(value_id, value_name)
     values.size_bytes = numbered.size_bytes
-    lookup = broadcast_if_small(values)
-    bridge = exploded.join(lookup, value_name).select(id_col, value_id)
-    return values, bridge
+    return values
+
+
+def link_values(df: DataFrame, id_col: str, list_col: str, values: DataFrame, value_name: str, value_id: str, sep: str = LIST_SEPARATOR) -> DataFrame:
+    """The distinct pairs of ``id_col`` and the ids of its list's elements."""
+    exploded = df.select(id_col, F.explode(F.array_distinct(split_list(list_col, sep))).alias(value_name))
+    lookup = broadcast_if_small(values, known_bytes=getattr(values, "size_bytes", None))
+    return exploded.join(lookup, value_name).select(id_col, value_id)
 
 
 # Order of case ids: the candidate key, then the other staging columns.
@@ -125,28 +128,20 @@ class CaersModel:
         )
 
     @cached_property
-    def _terms(self) -> tuple[DataFrame, DataFrame]:
-        return extract_multivalued(self.cases, "id", TERMS_COLUMN, "term", "term_id")
-
-    @cached_property
-    def _outcomes(self) -> tuple[DataFrame, DataFrame]:
-        return extract_multivalued(self.cases, "id", OUTCOMES_COLUMN, "outcome", "outcome_id")
-
-    @property
     def terms(self) -> DataFrame:
-        return self._terms[0]
+        return extract_values(self.staging, TERMS_COLUMN, "term", "term_id")
 
-    @property
+    @cached_property
     def case_terms(self) -> DataFrame:
-        return self._terms[1]
+        return link_values(self.cases, "id", TERMS_COLUMN, self.terms, "term", "term_id")
 
-    @property
+    @cached_property
     def outcomes(self) -> DataFrame:
-        return self._outcomes[0]
+        return extract_values(self.staging, OUTCOMES_COLUMN, "outcome", "outcome_id")
 
-    @property
+    @cached_property
     def case_outcomes(self) -> DataFrame:
-        return self._outcomes[1]
+        return link_values(self.cases, "id", OUTCOMES_COLUMN, self.outcomes, "outcome", "outcome_id")
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -183,7 +178,7 @@ def rejoin_cases(tables: dict[str, DataFrame]) -> DataFrame:
     empty = F.array().cast("array<string>")
     return (
         case.join(product, "product_id", "left")
-        .join(descr, "product_code", "left")
+        .join(broadcast_if_small(descr), "product_code", "left")
         .join(broadcast_if_small(patient), "patient_id", "left")
         .join(term_lists, "id", "left")
         .join(outcome_lists, "id", "left")

@@ -5,36 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..schemas import GEOGRAPHY
-from ..sources.sinks import BatchRejected, append_rows, conform, number_rows, write_table
+from ..sources.batches import append_batches
+from ..sources.sinks import conform, write_table
 from ..sources.tables import read_table
-from ..workspace import materialize, run_dir
+from ..workspace import run_dir
 
 
-def append_country_batches(countries: DataFrame, batches: DataFrame, regions: DataFrame, out_dir: str) -> DataFrame:
-    """The countries after all batches, in order of ``batch_id``.
+def country_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The countries after appending every batch that keeps the constraints.
 
     Each batch is judged against the table as it then stands and is appended
-    whole or not at all.  Countries without an id are numbered after the
-    highest one.  The table is written to ``out_dir/countries``; what a
-    rejected batch breaks goes to ``out_dir/rejected/batch_id=<id>``."""
-    spark, spec = countries.sparkSession, GEOGRAPHY["countries"]
+    whole or not at all.  The table is written to ``out_dir/countries``; what
+    rejected batches break goes to ``out_dir/rejected/batch_id=<id>``."""
+    countries, batches, regions = (read_table(spark, data_dir, name) for name in ("countries", "country_batches", "regions"))
+    out_dir, spec = out_dir or run_dir(spark, "country_append"), GEOGRAPHY["countries"]
     table = os.path.join(out_dir, "countries")
     write_table(conform(countries, spec), table)
-    batches = materialize(batches.dropDuplicates(["batch_id", "row_no"]))
-    for (batch_id,) in batches.select("batch_id").distinct().orderBy("batch_id").collect():
-        existing = spark.read.schema(spec.struct).parquet(table)
-        batch = number_rows(batches.where(F.col("batch_id") == batch_id), existing, "country_id", ["row_no"])
-        try:
-            append_rows(batch, spec, table, {"regions": regions}, os.path.join(out_dir, "rejected", f"batch_id={batch_id}"))
-        except BatchRejected:
-            continue  # what it breaks has been written
-    return spark.read.schema(spec.struct).parquet(table)
-
-
-def country_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The countries after appending every batch that keeps the constraints."""
-    tables = [read_table(spark, data_dir, name) for name in ("countries", "country_batches", "regions")]
-    return append_country_batches(*tables, out_dir or run_dir(spark, "country_append"))
+    return append_batches(batches, spec, table, {"regions": regions}, "batch_id", "row_no", os.path.join(out_dir, "rejected"))

@@ -14,6 +14,7 @@ repeatable: each table is numbered in the order of its natural columns.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ from ..operators.normalize import CaersModel, extend_model, rejoin_cases
 from ..operators.profile import max_lengths
 from ..schemas import MODEL_WIDTHS, OUTCOMES_COLUMN, TERMS_COLUMN, normalized_model
 from ..functions.text import split_list
-from ..sources.sinks import write_table
+from ..sources.sinks import batch_violations, write_table
 from ..sources.tables import delivery_lines, staging
-from ..workspace import run_dir
+from ..workspace import materialize, run_dir
 
 
 def _model(spark: SparkSession, data_dir: str) -> CaersModel:
@@ -294,14 +295,27 @@ UNION ALL SELECT 'case_outcomes', count(*) FROM
 """
 
 
+def addition_faults(stored: dict[str, DataFrame], additions: dict[str, DataFrame]) -> DataFrame:
+    """table_name and reason of every constraint that new rows break.  Of the
+    stored tables only the key columns are read.  Widths were measured on
+    earlier rows and don't bind new ones."""
+    found = []
+    for name, added in additions.items():
+        spec = normalized_model()[name]
+        parents = {fk.parent: stored[fk.parent].unionByName(additions[fk.parent]) for fk in spec.foreign_keys}
+        broken = batch_violations(stored[name], added, spec.with_widths(dict.fromkeys(spec.widths)), parents)
+        found.append(broken.select(F.lit(name).alias("table_name"), "reason"))
+    return reduce(DataFrame.union, found).distinct()
+
+
 def normalized_incremental_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend the eight tables built from staging with the delivered lines
     that parse, keeping every existing id and numbering new rows after
     them.
 
-    The existing model is written first (as ``normalize_caers`` does); the
-    new rows of every table are validated together with the existing ones
-    and then appended, parents first.  Delivered code/description pairs
+    The existing model is written first (as ``normalize_caers`` does).  The
+    new rows of every table are checked by themselves and against the keys of
+    the existing ones, and then appended, parents first.  Delivered code/description pairs
     that contradict the lookup are written to ``out_dir/_conflicts`` rather
     than stored.  Returns, per table, the existing, new and total row
     counts."""
@@ -311,11 +325,10 @@ def normalized_incremental_update(spark: SparkSession, data_dir: str, out_dir: s
     batch = accepted(parse_lines(delivery_lines(spark, data_dir)))
     additions, conflicts = extend_model(model, batch)
     write_table(conflicts, os.path.join(out_dir, "_conflicts"))
-    combined = {n: model.tables()[n].unionByName(additions[n]) for n in additions}
-    report = cons.constraint_report(normalized_model(), combined, widths=False)
-    failures = report.where(F.col("n_violating_rows") > 0).collect()
+    additions = {name: materialize(added) for name, added in additions.items()}
+    failures = addition_faults({name: spark.read.parquet(os.path.join(out_dir, name)) for name in additions}, additions).collect()
     if failures:
-        shown = "; ".join(f"{r['table_name']}.{r['columns']} {r['constraint_type']}" for r in failures)
+        shown = "; ".join(f"{r['table_name']} {r['reason']}" for r in failures)
         raise ValidationError(f"extended model breaks its constraints, nothing appended: {shown}")
     counts = []
     for name in normalized_model().parents_first():

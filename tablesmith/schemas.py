@@ -60,6 +60,12 @@ class TableSpec:
     def widths(self) -> dict[str, int]:
         return {c.name: c.width for c in self.columns if c.width is not None}
 
+    @property
+    def keys(self) -> list[tuple[str, tuple[str, ...]]]:
+        """(what a repeated value breaks, columns) of the primary key and the unique columns."""
+        primary = [("duplicate_key", self.primary_key)] if self.primary_key else []
+        return [*primary, *((f"unique:{','.join(u)}", u) for u in self.unique)]
+
     def column(self, name: str) -> ColumnSpec:
         for c in self.columns:
             if c.name == name:
@@ -234,7 +240,7 @@ def normalized_model(widths: dict[str, int] | None = None) -> Model:
                     ForeignKey(("product_id",), "product", ("product_id",)),
                 ),
             ),
-            TableSpec("terms", (_c("term_id", L, False), _c("term", S, False)), primary_key=("term_id",)),
+            TableSpec("terms", (_c("term_id", L, False), _c("term", S, False, w.get("term", ELEMENT_WIDTH))), primary_key=("term_id",)),
             TableSpec(
                 "case_terms",
                 (_c("id", L, False), _c("term_id", L, False)),
@@ -243,7 +249,7 @@ def normalized_model(widths: dict[str, int] | None = None) -> Model:
                     ForeignKey(("term_id",), "terms", ("term_id",)),
                 ),
             ),
-            TableSpec("outcomes", (_c("outcome_id", L, False), _c("outcome", S, False)), primary_key=("outcome_id",)),
+            TableSpec("outcomes", (_c("outcome_id", L, False), _c("outcome", S, False, w.get("outcome", ELEMENT_WIDTH))), primary_key=("outcome_id",)),
             TableSpec(
                 "case_outcomes",
                 (_c("id", L, False), _c("outcome_id", L, False)),

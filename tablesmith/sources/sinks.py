@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.keys import assign_ids
 from ..schemas import TableSpec
 from ..workspace import complete_folders
 
@@ -62,20 +61,10 @@ class BatchRejected(ValueError):
         self.violations = violations
 
 
-def number_rows(batch: DataFrame, existing: DataFrame, id_col: str, order: list[str]) -> DataFrame:
-    """``batch`` with ids for the rows that have none: in the given order, from
-    one above the highest id of the table and the batch."""
-    missing = batch.where(F.col(id_col).isNull())
-    if missing.isEmpty():
-        return batch
-    highest = existing.select(id_col).unionByName(batch.select(id_col)).agg(F.max(id_col)).first()[0] or 0
-    numbered = assign_ids(missing.drop(id_col), order, id_col, start=highest + 1)
-    return batch.where(F.col(id_col).isNotNull()).unionByName(numbered.select(*batch.columns))
-
-
-def _row_faults(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The batch in the declared types, with the array ``faults`` of what each
-    row breaks by itself: nulls, values outside a type and texts too long."""
+def row_faults(batch: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
+    """The batch in the declared types, after the columns to ``keep``, with the
+    array ``faults`` of what each row breaks by itself: nulls, values outside a
+    type and texts too long."""
     missing_key = [F.lit(False)]
     values, faults = [], []
     for c in spec.columns:
@@ -90,7 +79,7 @@ def _row_faults(batch: DataFrame, spec: TableSpec) -> DataFrame:
         if c.width is not None:
             faults.append(F.when(F.char_length(F.rtrim(value)) > c.width, F.lit(f"width:{c.name}")))
     faults.append(F.when(reduce(Column.__or__, missing_key), F.lit("null_key")))
-    return batch.select(*values, F.array_compact(F.array(*faults)).alias("faults"))
+    return batch.select(*keep, *values, F.array_compact(F.array(*faults)).alias("faults"))
 
 
 def batch_violations(
@@ -100,12 +89,11 @@ def batch_violations(
     reason).  Keys and unique columns are compared with the existing rows and
     within the batch, leaving out trailing spaces; of the existing rows only
     those with a key of the batch are looked at."""
-    judged = _row_faults(batch, spec)
+    judged = row_faults(batch, spec)
     rows = judged.drop("faults")
     out = [judged.select(*rows.columns, F.explode("faults").alias("reason"))]
     types = {c.name: c.dtype for c in spec.columns}
-    keys = [("duplicate_key", spec.primary_key)] if spec.primary_key else []
-    for reason, key in [*keys, *((f"unique:{','.join(u)}", u) for u in spec.unique)]:
+    for reason, key in spec.keys:
         names = [f"__{k}" for k in key]
         compared = [(F.rtrim(k) if isinstance(types[k], T.StringType) else F.col(k)).alias(n) for k, n in zip(key, names)]
         keyed = rows.select("*", *compared)

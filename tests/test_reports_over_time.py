@@ -13,8 +13,10 @@ from tablesmith.operators.normalize import CaersModel, extend_model
 from tablesmith.plans import country_batches as cb
 from tablesmith.plans import deliveries as dv
 from tablesmith.plans import staging_reports as sr
-from tablesmith.schemas import STAGING
+from tablesmith.schemas import GEOGRAPHY, STAGING
+from tablesmith.sources.batches import append_batches
 from tablesmith.sources.raw_files import load_raw_files, split_records
+from tablesmith.sources.sinks import conform, write_table
 from tablesmith.sources.tables import read_table
 
 from .conftest import assert_same_rows, duck_rows, spark_rows
@@ -119,3 +121,32 @@ def test_country_batches_match_plain_python(spark, sf001):
     got = spark_rows(cb.country_append(spark, sf001, out))
     assert_same_rows(got, _appended_one_by_one(countries, batches, {r["region_id"] for r in regions}))
     assert len(got) > len(countries) and os.path.exists(os.path.join(out, "rejected"))
+
+
+def test_batches_in_each_others_way(spark):
+    """Made-up batches that take codes and numbers of earlier ones, some of them rejected themselves."""
+    row = lambda b, n, i, two, three, region=1: (b, n, i, "N", Decimal(1), None, two, three, region)
+    given = [
+        row(1, 1, None, "A1", "A11"), row(1, 2, None, "A2", "A12"),  # 11 and 12
+        row(2, 1, None, "B1", "B11"), row(2, 2, 20, "A1 ", "B12"),  # a code of batch 1
+        row(3, 1, 12, "C1", "C11"),  # the number that batch 1 got
+        row(4, 1, 13, "B1", "B11"),  # free, as batch 2 was rejected
+        row(5, 1, None, "E1", "E11"), row(5, 2, 30, "E2", "E12"),  # 31 after 30
+        row(6, 1, 31, "F1", "F11"),  # taken by batch 5
+        row(7, 1, None, "G1", "G11", 9), row(7, 2, None, "E1", "G12"),  # unknown region and a code of batch 5
+        row(8, 1, None, "G1", "G11"), row(8, 1, None, "G1", "G11"),  # a copy; 32
+    ]
+    places = "name string, area decimal(15,2), national_day date, country_code2 string, country_code3 string, region_id long"
+    spec, out = GEOGRAPHY["countries"], tempfile.mkdtemp(prefix="batches-")
+    batches = spark.createDataFrame(given, f"batch_id long, row_no long, country_id long, {places}")
+    old = [(10, "Old", Decimal(2), None, "OL", "OLD", 1)]
+    write_table(conform(spark.createDataFrame(old, f"country_id long, {places}"), spec), f"{out}/countries")
+    regions = spark.createDataFrame([(1,)], "region_id long")
+    got = append_batches(batches, spec, f"{out}/countries", {"regions": regions}, "batch_id", "row_no", f"{out}/rejected")
+    assert_same_rows(spark_rows(got), _appended_one_by_one(old, batches.collect(), {1}))
+    assert sorted(r[0] for r in got.select("country_id").collect()) == [10, 11, 12, 13, 30, 31, 32]
+    why = {(r["batch_id"], r["country_code3"], r["reason"]) for r in spark.read.parquet(f"{out}/rejected").collect()}
+    assert why == {
+        (2, "B12", "unique:country_code2"), (3, "C11", "duplicate_key"), (6, "F11", "duplicate_key"),
+        (7, "G11", "foreign_key:region_id"), (7, "G12", "unique:country_code2"),
+    }
