@@ -102,8 +102,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Counts and verdict for every row of ``docs``.
 
     Returns ``id_col``, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept and rejected_by (the first rule of the
-    cascade that rejected the text; ``base`` for the two fixed limits; null
+    n_repeat_words, base_failed, kept and rejected_by (of the rules that
+    reject the text, the first in ``rules``; ``base`` for the two fixed limits; null
     for kept texts).  A null or empty text has no words and fails the base.
     Rows are judged one by one, so repeated rows and null ids come back as
     given, other columns are not read, and an empty table gives an empty one.
@@ -116,7 +116,9 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         t = TextProfile(data)
         n, repeated = len(t.words), t.repeated_words()
         base_failed = n < min_words or 100 * repeated > max_repeat_percent * n
-        by = "base" if base_failed else next((r.name for r in cascade if r.rejects(t)), None)
+        rejected = not base_failed and any(r.rejects(t) for r in cascade)
+        # The cascade's order follows measured times; the reason given must not.
+        by = "base" if base_failed else next(r.name for r in rules if r.rejects(t)) if rejected else None
         return n, t.word_chars, t.n_symbols, t.n_dup_lines, repeated, base_failed, by is None, by
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -160,7 +160,8 @@ def redact_documents(docs: DataFrame, findings: DataFrame, text_col: str = "text
     return rows.withColumn(text_col, masked).select(*docs.columns)
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document."""
-    ledger = ScanLedger(spark, run_dir(spark, "secret-ledger"))
+def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in every document.  With a ``ledger_dir`` that earlier runs
+    used, only texts new to it are scanned."""
+    ledger = ScanLedger(spark, ledger_dir or run_dir(spark, "secret-ledger"))
     return summarize_secrets(*scan_documents(read_table(spark, data_dir, "documents"), ledger))

@@ -19,6 +19,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,20 +40,26 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def format_record(record_id: str, url: str, payload: bytes, refers_to: str | None = None) -> bytes:
+def format_record(page: str | None, url: str, payload: bytes, date: str, refers_to: str | None = None) -> bytes:
     """One WARC record.  A revisit names the record that holds its payload and
-    carries the payload's size and digest, not the payload."""
+    carries the payload's size and digest, not the payload.  Records are named
+    by page and payload, those of no page at random."""
+    digest = payload_digest(payload)
+    name = f"urn:uuid:{uuid.uuid4()}" if page is None else f"urn:page:{page}:{digest}"
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{record_id}>",
+        f"WARC-Record-ID: <{name}>",
+        f"WARC-Date: {date}",
         f"WARC-Target-URI: {re.sub(r'[\x00-\x20\x7f]', lambda m: f'%{ord(m[0]):02X}', url)}",
-        f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
+        f"WARC-Payload-Digest: sha1:{digest}",
         f"X-Payload-Length: {len(payload)}",
     ]
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {_REVISIT}"]
+        head += [f"WARC-Refers-To: <urn:page:{refers_to}:{digest}>", f"WARC-Profile: {_REVISIT}"]
         payload = b""
+    else:
+        head.append("Content-Type: text/html")
     head.append(f"Content-Length: {len(payload)}")
     return "\r\n".join(head).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
@@ -137,7 +144,7 @@ class BundleWriter:
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", min_revisit_bytes: int = 0, frame_bytes: int = FRAME_BYTES, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
     """Store a record for every row of ``pages`` in bundles under ``folder``
-    and return the index: page_id, bundle, frame_at, frame_size, offset, size.
+    and return the index: page_id, bundle, frame_at, frame_size, offset, size.  All records bear the time of this call.
 
     Of rows with equal payloads of at least ``min_revisit_bytes`` the one with
     the largest id is the response and the others revisit it.  Rows that
@@ -151,6 +158,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     # otherwise adaptive execution splits the pages of a frequent digest.
     marked = rows.join(broadcast_if_small(materialize(groups)), "_digest", "left").select("_id", "_url", "_payload", F.when(F.col("_id") < F.col("_response"), F.col("_response")).alias("_refers_to"))
     types = [pages.select(F.col(id_col)).schema[0].dataType]
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
@@ -162,7 +170,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
             done = []
             for page, url, payload, refers_to in zip(*(batch.column(i) for i in range(4))):
                 page, refers_to = page.as_py(), refers_to.as_py()
-                record = format_record("" if page is None else str(page), url.as_py(), payload.as_py(), None if refers_to is None else str(refers_to))
+                record = format_record(None if page is None else str(page), url.as_py(), payload.as_py(), date, None if refers_to is None else str(refers_to))
                 done += writer.add((page,), record)
             if done:
                 yield pack(done)
@@ -199,7 +207,7 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                     digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
                     if not revisit and payload_digest(payload) != digest:
                         raise ValueError(f"record {headers['WARC-Record-ID']} in {bundle} is damaged")
-                    rows.append((r["page_id"], headers["WARC-Type"], headers["WARC-Refers-To"][10:-1] if revisit else None, int(headers["X-Payload-Length"]), digest, headers["WARC-Target-URI"], None if revisit else payload))
+                    rows.append((r["page_id"], headers["WARC-Type"], headers["WARC-Refers-To"][10:].rsplit(":", 1)[0] if revisit else None, int(headers["X-Payload-Length"]), digest, headers["WARC-Target-URI"], None if revisit else payload))
                 columns = list(zip(*rows))
                 types = [batch.column(3).type.value_type.field("page_id").type, pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "url", "payload"])
