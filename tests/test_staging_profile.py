@@ -7,6 +7,7 @@ import os
 import random
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -103,6 +104,34 @@ def test_dependencies_of_wider_tables_equal_brute_force(spark):
     assert dependencies.minimal_dependencies(coded.limit(0)) == []
 
 
+def mixed_rows() -> list[tuple]:
+    """Rare and common values side by side, nulls and repeated rows."""
+    rng = random.Random(8)
+    rows = []
+    for a in range(1500):
+        day, name = rng.randrange(400), rng.choice(["none", f"p{rng.randrange(900)}"])
+        rows += [(a, day, name, rng.choice(["x", None]), day % 7) for _ in range(rng.choice([1, 1, 2, 3]))]
+    return rows + rows[:50]
+
+
+MIXED = "a int, day int, name string, kind string, week int"
+
+
+def test_keys_of_rare_and_common_values_equal_brute_force(spark):
+    pdf = pd.DataFrame(mixed_rows(), columns=["a", "day", "name", "kind", "week"], dtype=object)
+    coded = dependencies.code_columns(spark.createDataFrame(mixed_rows(), MIXED), list(pdf.columns))
+    assert set(map(tuple, dependencies.minimal_keys(coded))) == brute_force_minimal_keys(pdf)
+    rows = dependencies.MeetingRows(coded)
+    assert any(c is None for c in rows.common) and any(c is not None and len(c) for c in rows.common)
+
+
+def test_neighbours_are_told_apart_when_their_mixed_numbers_are_equal(monkeypatch):
+    codes = [np.array([1, 2, 1, 3]), np.array([5, 5, 6, 5])]
+    monkeypatch.setattr(dependencies, "MIXER", np.uint64(0))  # every row gets the number 0
+    assert dependencies.neighbours_agree(codes, 1).tolist() == [1]
+    assert dependencies.neighbours_agree(codes, 2).tolist() == [2]
+
+
 def test_split_tables_hold_each_fact_once(spark, sf001, tmp_path):
     tables = {tuple(r["columns"]): (r["key_column"], r["n_rows"]) for r in sp.schema_split(spark, sf001, str(tmp_path / "t")).collect()}
     assert tables["product_code", "description"] == ("product_code", 44)
