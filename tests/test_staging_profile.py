@@ -125,6 +125,18 @@ def test_keys_of_rare_and_common_values_equal_brute_force(spark):
     assert any(c is None for c in rows.common) and any(c is not None and len(c) for c in rows.common)
 
 
+def test_rows_move_once_per_column_however_many_sets_are_tested(spark, monkeypatch):
+    pdf = pd.DataFrame(mixed_rows(), columns=["a", "day", "name", "kind", "week"], dtype=object)
+    coded = dependencies.code_columns(spark.createDataFrame(mixed_rows(), MIXED), list(pdf.columns))
+    moved, meet = [], dependencies.MeetingRows.meet
+    monkeypatch.setattr(dependencies.MeetingRows, "meet", lambda *a: moved.append(meet(*a)) or moved[-1])
+    dependencies.AgreeSets(coded).test(set(range(32)))
+    assert len(moved) == 1 and 0 < moved[0].count() <= 5 * len(pdf)
+    # the trial on part of the values must not change what is found
+    monkeypatch.setattr(dependencies, "TRIAL_ROWS", 300)
+    assert {(tuple(lhs), rhs) for lhs, rhs in dependencies.minimal_dependencies(coded)} == brute_force_dependencies(pdf)
+
+
 def test_neighbours_are_told_apart_when_their_mixed_numbers_are_equal(monkeypatch):
     codes = [np.array([1, 2, 1, 3]), np.array([5, 5, 6, 5])]
     monkeypatch.setattr(dependencies, "MIXER", np.uint64(0))  # every row gets the number 0
