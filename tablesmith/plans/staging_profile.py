@@ -125,7 +125,7 @@ def schema_split(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     pass settles all splits.  Fails if the tables, joined on the columns they
     share, don't give back the distinct staging rows."""
     out_dir = out_dir or run_dir(spark, "schema_split")
-    rows = profile.deduplicate(staging(spark, data_dir))
+    rows = staging(spark, data_dir)
     coded = dependencies.code_columns(rows, STAGING_COLUMNS)
     determines = {(r["lhs"], r["rhs"]) for r in dependencies.column_fanouts(coded).where("holds").collect()}
     tables = split_columns(STAGING_COLUMNS, determines)
@@ -135,10 +135,11 @@ def schema_split(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         rows.select(*cols).distinct().write.parquet(path)
         key = next((c for c in cols if all(o == c or (c, o) in determines for o in cols)), None)
         report.append((cols, key, spark.read.parquet(path).count()))
-    for cols in reversed([t for t in tables]):  # the last table holds what no other column determines
+    for cols in reversed(tables):  # the last table holds what no other column determines
         part = coded.select(*cols).distinct()
         joined = part if joined is None else joined.join(part, [c for c in cols if c in joined.columns])
-    if joined.count() != coded.count() or not joined.select(*coded.columns).exceptAll(coded).isEmpty():
+    # parts of a table always give back its rows when joined; more rows than that would be false ones
+    if joined.count() != coded.distinct().count():
         raise ValueError("the split tables don't give back the staging rows")
     return spark.createDataFrame(report, "columns array<string>, key_column string, n_rows bigint")
 
