@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablesmith.operators import dependencies, profile
 from tablesmith.plans import staging_profile as sp
@@ -144,6 +145,14 @@ def test_neighbours_are_told_apart_when_their_mixed_numbers_are_equal(monkeypatc
     assert dependencies.neighbours_agree(codes, 2).tolist() == [2]
 
 
+def test_fanouts_of_rare_and_common_values_equal_brute_force(spark):
+    pdf = pd.DataFrame(mixed_rows(), columns=["a", "day", "name", "kind", "week"], dtype=object).fillna("null")
+    coded = dependencies.code_columns(spark.createDataFrame(mixed_rows(), MIXED), list(pdf.columns))
+    found = {(r["lhs"], r["rhs"]): r["max_fanout"] for r in dependencies.column_fanouts(coded).collect()}
+    assert found == {(a, b): pdf.groupby(a)[b].nunique().max() for a in pdf for b in pdf if a != b}
+    assert dependencies.MeetingRows(coded).meet({i: F.lit(True) for i in range(5)}).count() <= 5 * len(pdf)
+
+
 def test_split_tables_hold_each_fact_once(spark, sf001, tmp_path):
     tables = {tuple(r["columns"]): (r["key_column"], r["n_rows"]) for r in sp.schema_split(spark, sf001, str(tmp_path / "t")).collect()}
     assert tables["product_code", "description"] == ("product_code", 44)
