@@ -39,7 +39,14 @@ def duplicates(
 
 def deduplicate(df: DataFrame) -> DataFrame:
     """The distinct rows (NULL equals NULL, text exact)."""
-    return df.distinct()
+    return deal_rows(df).distinct()
+
+
+def deal_rows(df: DataFrame) -> DataFrame:
+    """The rows dealt by all their values, so that equal ones are in one
+    partition.  Whole rows seldom repeat; grouping them before they move would
+    fill a task's memory with nearly all rows of its part of the input."""
+    return df.repartition(*(df[f"`{c}`"] for c in df.columns))
 
 
 def publish_distinct(df: DataFrame, view_name: str) -> DataFrame:

@@ -153,6 +153,13 @@ def test_fanouts_of_rare_and_common_values_equal_brute_force(spark):
     assert dependencies.MeetingRows(coded).meet({i: F.lit(True) for i in range(5)}).count() <= 5 * len(pdf)
 
 
+def test_whole_rows_move_before_they_are_grouped(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/report_products.parquet")
+    for grouped in (profile.deduplicate(rows), profile.deal_rows(rows).groupBy(*rows.columns).count()):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
 def test_split_tables_hold_each_fact_once(spark, sf001, tmp_path):
     tables = {tuple(r["columns"]): (r["key_column"], r["n_rows"]) for r in sp.schema_split(spark, sf001, str(tmp_path / "t")).collect()}
     assert tables["product_code", "description"] == ("product_code", 44)
