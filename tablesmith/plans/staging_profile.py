@@ -43,7 +43,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_rows_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every group of rows repeated in all twelve columns, with its size."""
-    return profile.duplicates(staging(spark, data_dir), STAGING_COLUMNS)
+    return profile.duplicates(profile.deal_rows(staging(spark, data_dir)), STAGING_COLUMNS)
 
 
 def dedup_view(spark: SparkSession, data_dir: str) -> DataFrame:
