@@ -38,7 +38,7 @@ def key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows repeated in all twelve columns, with their counts."""
-    return profile.duplicates(staging(spark, data_dir), STAGING_COLUMNS, 5)
+    return profile.duplicates(profile.deal_rows(staging(spark, data_dir)), STAGING_COLUMNS, 5)
 
 
 def repeated_rows_all(spark: SparkSession, data_dir: str) -> DataFrame:
