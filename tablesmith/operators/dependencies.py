@@ -348,3 +348,40 @@ def minimal_dependencies(coded: DataFrame) -> list[tuple[list[str], str]]:
     n = len(search.cols)
     open_claims = lambda known: [(m, 1 << i) for i in range(n) for m in minimal_sets({k for k in known if not k >> i & 1}, search.full & ~(1 << i), n)]
     return [(search.names(m), search.cols[rhs.bit_length() - 1]) for m, rhs, shared in search.settle(open_claims) if shared]
+
+
+def _shared_prefixes_of_rare(n_cols: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        *codes, at = _matrix(held, n_cols + 1)
+        for i in np.unique(at).tolist():
+            here = [c[at == i] for c in codes]
+            by = np.lexsort(here[::-1])
+            same, length = np.ones(len(by) - 1, bool), np.zeros(len(by) - 1, int)
+            for c in here:
+                same &= c[by[1:]] == c[by[:-1]]
+                length += same
+            before = np.concatenate([[0], length[:-1]])
+            sizes = range(i + 1, n_cols + 1)
+            yield pa.record_batch({"size": pa.array(sizes, pa.int32()), "n": pa.array([int(((length >= k) & (before[: len(length)] < k)).sum()) for k in sizes], pa.int64())})
+
+    return count
+
+
+def shared_prefixes(coded: DataFrame) -> list[int]:
+    """For the first column, the first two, and so on: how many of their values
+    several rows share.  The rows must be distinct.  Each row moves once, to
+    the first column in which its value is rare."""
+    rows = MeetingRows(coded)
+    n = len(rows.cols)
+    where = {i: rows.all_common(list(range(i))) for i in range(n) if rows.common[i] is not None}
+    often = [F.when(rows.all_common(list(range(k))), F.lit(k)) for k in range(1, n + 1)]
+    keys = [F.when(F.col("size") > i, F.col(c)).alias(f"_{c}") for i, c in enumerate(rows.cols)]
+    groups = coded.select("*", F.explode(F.array_compact(F.array(*often))).alias("size")).groupBy("size", *keys).agg(F.count(F.lit(1)).alias("rows"))
+    counts = groups.select("size", (F.col("rows") > 1).cast("long").alias("n"))
+    if where:
+        counts = counts.unionAll(rows.meet(where).mapInArrow(_shared_prefixes_of_rare(n), "size int, n long"))
+    found = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
+    return [found.get(k, 0) for k in range(1, n + 1)]

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ..functions.text import split_list
 from ..schemas import LIST_SEPARATOR
 from ..workspace import materialize
+from .dependencies import code_columns, shared_prefixes
 
 
 def _order(cols: list[str]) -> list:
@@ -67,25 +68,15 @@ def candidate_key_check(
     return duplicates(distinct_rows, cols, limit, count_name)
 
 
-def duplicate_group_count(distinct_rows: DataFrame, cols: list[str]) -> int:
-    """Number of values of ``cols`` held by more than one distinct row."""
-    return (
-        distinct_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).count()
-    )
-
-
 def grow_key(distinct_rows: DataFrame, ordered_cols: list[str]) -> DataFrame:
     """Add columns in order until they identify the distinct rows.
 
     One row per prefix (n_cols, columns, duplicate_groups, is_unique), up to
-    and including the first unique prefix.  Each prefix is one aggregation
-    over the given rows, which should be materialized; the search stops at
-    the first unique prefix instead of testing them all."""
+    and including the first unique prefix.  All prefixes are counted together
+    on coded values; the given rows should be materialized."""
     out = []
-    for k in range(1, len(ordered_cols) + 1):
-        prefix = ordered_cols[:k]
-        dup = duplicate_group_count(distinct_rows, prefix)
-        out.append((k, prefix, dup, dup == 0))
+    for k, dup in enumerate(shared_prefixes(code_columns(distinct_rows, ordered_cols)), 1):
+        out.append((k, ordered_cols[:k], dup, dup == 0))
         if dup == 0:
             break
     schema = T.StructType(

@@ -153,6 +153,14 @@ def test_fanouts_of_rare_and_common_values_equal_brute_force(spark):
     assert dependencies.MeetingRows(coded).meet({i: F.lit(True) for i in range(5)}).count() <= 5 * len(pdf)
 
 
+def test_shared_prefixes_equal_brute_force(spark):
+    pdf = pd.DataFrame(mixed_rows(), columns=["a", "day", "name", "kind", "week"], dtype=object).drop_duplicates()
+    for cols in (["kind", "name", "day", "week", "a"], ["name", "a", "kind", "day", "week"]):
+        coded = dependencies.code_columns(spark.createDataFrame(mixed_rows(), MIXED).distinct(), cols)
+        expected = [int((pdf.groupby(cols[:k], dropna=False).size() > 1).sum()) for k in range(1, 6)]
+        assert dependencies.shared_prefixes(coded) == expected
+
+
 def test_whole_rows_move_before_they_are_grouped(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/report_products.parquet")
     for grouped in (profile.deduplicate(rows), profile.deal_rows(rows).groupBy(*rows.columns).count()):
