@@ -104,7 +104,7 @@ class CaersModel:
 
     @cached_property
     def product(self) -> DataFrame:
-        return extract_dimension(self.distinct_rows, ["product_code", "product_type", "product"], "product_id")
+        return extract_dimension(self.staging, ["product_code", "product_type", "product"], "product_id")
 
     @cached_property
     def patient_info(self) -> DataFrame:
