@@ -108,7 +108,7 @@ class CaersModel:
 
     @cached_property
     def patient_info(self) -> DataFrame:
-        aged = self.distinct_rows.select(age_in_years().alias("age"), "sex")
+        aged = self.staging.select(age_in_years().alias("age"), "sex")
         return extract_dimension(aged, ["age", "sex"], "patient_id")
 
     @cached_property
