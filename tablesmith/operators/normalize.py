@@ -100,7 +100,7 @@ class CaersModel:
 
     @cached_property
     def product_description(self) -> DataFrame:
-        return extract_lookup(self.distinct_rows, ["product_code"], ["description"])
+        return extract_lookup(self.staging, ["product_code"], ["description"])
 
     @cached_property
     def product(self) -> DataFrame:
