@@ -33,17 +33,20 @@ def _sort_cols(order_by: list[Column | str]) -> list[Column]:
 
 
 def assign_ids(
-    df: DataFrame, order_by: list[Column | str], name: str, start: int = 1, partitions: int | None = None
+    df: DataFrame, order_by: list[Column | str], name: str, start: int = 1, partitions: int | None = None, distinct: bool = False
 ) -> DataFrame:
     """Number the rows of ``df`` ``start, start+1, ...`` in the order of
     ``order_by`` (column names sort ascending, NULLs last).  The order must
     be total over the rows, e.g. the rows are distinct on the sort key;
-    otherwise tied rows get adjacent ids in an unspecified order."""
+    otherwise tied rows get adjacent ids in an unspecified order.  With
+    ``distinct`` equal rows get one id; if ``order_by`` names all columns, this
+    takes no shuffle of its own."""
     spark = df.sparkSession
     sort = _sort_cols(order_by)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *sort)
     tagged = (
-        df.repartitionByRange(n_parts, *sort)
+        (ranged.distinct() if distinct else ranged)
         .sortWithinPartitions(*sort)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())

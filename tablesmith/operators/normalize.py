@@ -94,9 +94,14 @@ class CaersModel:
     def __init__(self, staging_rows: DataFrame):
         self.staging = staging_rows
 
+    @cached_property
+    def numbered_rows(self) -> DataFrame:
+        """Every distinct staging row with its case id (materialized)."""
+        return assign_ids(self.staging.select(*STAGING_COLUMNS), CASE_ORDER, "id", distinct=True)
+
     @cached_property
     def distinct_rows(self) -> DataFrame:
-        return materialize(self.staging.distinct())
+        return self.numbered_rows.select(*STAGING_COLUMNS)
 
     @cached_property
     def product_description(self) -> DataFrame:
@@ -116,7 +121,7 @@ class CaersModel:
         """Every distinct staging row with its case id, converted age,
         product id and patient id (materialized; the bridges and the
         round trip read it)."""
-        numbered = assign_ids(self.distinct_rows, CASE_ORDER, "id").withColumn("age", age_in_years())
+        numbered = self.numbered_rows.withColumn("age", age_in_years())
         with_product = attach_ids(numbered, self.product, ["product_code", "product_type", "product"], "product_id")
         with_patient = attach_ids(with_product, self.patient_info, ["age", "sex"], "patient_id")
         return materialize(with_patient)

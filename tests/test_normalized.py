@@ -89,3 +89,15 @@ def test_null_age_and_sex_case_is_kept(spark):
     case = model.caers_case.collect()
     assert len(case) == 1 and case[0]["patient_id"] == 1
     assert model.case_terms.count() == 0
+
+
+def test_dimensions_read_only_their_own_columns(spark, sf001):
+    model = CaersModel(spark.read.parquet(f"{sf001}/report_products.parquet"))
+    assert model.product.count() and model.patient_info.count() and model.product_description.count()
+    assert not {"distinct_rows", "numbered_rows"} & vars(model).keys()
+
+
+def test_equal_rows_get_one_id(spark):
+    rows = spark.createDataFrame([(2, None), (1, "a"), (2, None), (1, "a"), (1, None)], "a int, b string")
+    numbered = assign_ids(rows, ["a", "b"], "id", distinct=True)
+    assert sorted((r["id"], r["a"], r["b"]) for r in numbered.collect()) == [(1, 1, "a"), (2, 1, None), (3, 2, None)]
