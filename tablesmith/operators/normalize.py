@@ -118,19 +118,20 @@ class CaersModel:
 
     @cached_property
     def cases(self) -> DataFrame:
-        """Every distinct staging row with its case id, converted age,
-        product id and patient id (materialized; the bridges and the
-        round trip read it)."""
-        numbered = self.numbered_rows.withColumn("age", age_in_years())
-        with_product = attach_ids(numbered, self.product, ["product_code", "product_type", "product"], "product_id")
-        with_patient = attach_ids(with_product, self.patient_info, ["age", "sex"], "patient_id")
-        return materialize(with_patient)
+        """One row per distinct staging row, with its product and patient id
+        (materialized).  Only the columns that these need are joined; the long
+        lists stay in the numbered rows, where the bridges read them."""
+        kept = ["id", "report_id", "fda_first_received_report_date", "event_date", "product_code", "product_type", "product"]
+        numbered = self.numbered_rows.select(*kept, age_in_years().alias("age"), "sex")
+        with_patient = attach_ids(numbered, self.patient_info, ["age", "sex"], "patient_id").drop("age", "sex")
+        with_product = attach_ids(with_patient, self.product, ["product_code", "product_type", "product"], "product_id")
+        return materialize(
+            with_product.select("id", "report_id", "patient_id", "product_id", "fda_first_received_report_date", "event_date")
+        )
 
     @cached_property
     def caers_case(self) -> DataFrame:
-        return self.cases.select(
-            "id", "report_id", "patient_id", "product_id", "fda_first_received_report_date", "event_date"
-        )
+        return self.cases
 
     @cached_property
     def terms(self) -> DataFrame:
@@ -138,7 +139,7 @@ class CaersModel:
 
     @cached_property
     def case_terms(self) -> DataFrame:
-        return link_values(self.cases, "id", TERMS_COLUMN, self.terms, "term", "term_id")
+        return link_values(self.numbered_rows, "id", TERMS_COLUMN, self.terms, "term", "term_id")
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -146,7 +147,7 @@ class CaersModel:
 
     @cached_property
     def case_outcomes(self) -> DataFrame:
-        return link_values(self.cases, "id", OUTCOMES_COLUMN, self.outcomes, "outcome", "outcome_id")
+        return link_values(self.numbered_rows, "id", OUTCOMES_COLUMN, self.outcomes, "outcome", "outcome_id")
 
     def tables(self) -> dict[str, DataFrame]:
         return {

@@ -74,8 +74,9 @@ def norm_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def norm_case_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge from cases to their terms."""
-    return _model(spark, data_dir).case_terms
+    """Bridge from the cases of the case table to their terms."""
+    model = _model(spark, data_dir)
+    return model.case_terms.join(model.caers_case.select("id"), "id", "left_semi")
 
 
 def norm_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

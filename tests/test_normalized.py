@@ -3,12 +3,16 @@ round trip from the model back to the staging rows."""
 
 from __future__ import annotations
 
+import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.operators.keys import assign_ids, extend_ids
 from tablesmith.operators.normalize import CaersModel, DependencyError, extract_lookup
 from tablesmith.plans import normalized as nz
+from tablesmith.schemas import STAGING
 
 from .conftest import assert_same_rows, duck_rows, spark_rows
 
@@ -101,3 +105,17 @@ def test_equal_rows_get_one_id(spark):
     rows = spark.createDataFrame([(2, None), (1, "a"), (2, None), (1, "a"), (1, None)], "a int, b string")
     numbered = assign_ids(rows, ["a", "b"], "id", distinct=True)
     assert sorted((r["id"], r["a"], r["b"]) for r in numbered.collect()) == [(1, 1, "a"), (2, 1, None), (3, 2, None)]
+
+
+def two_row_staging(spark, **second):
+    """Made-up rows of one report that differ in ``second``."""
+    first = {"report_id": "1", "fda_first_received_report_date": datetime.date(2020, 1, 2), "product_type": "SUSPECT", "product": "TEA", "product_code": "31",
+             "description": "Tea", "patient_age": Decimal("12.00"), "age_units": "month(s)", "sex": "Female", "case_meddra_preferred_terms": "RASH, PAIN", "case_outcome": "Death"}
+    return spark.createDataFrame([[r.get(f.name) for f in STAGING.struct.fields] for r in (first, first | second)], STAGING.struct)
+
+
+def test_case_table_leaves_lists_with_the_numbered_rows(spark):
+    model = CaersModel(two_row_staging(spark, case_meddra_preferred_terms="PAIN"))
+    assert not {"case_meddra_preferred_terms", "case_outcome"} & set(model.cases.columns)
+    assert sorted(tuple(r) for r in model.case_terms.collect()) == [(1, 1), (2, 1), (2, 2)]
+    assert sorted(tuple(r) for r in model.case_outcomes.collect()) == [(1, 1), (2, 1)]
