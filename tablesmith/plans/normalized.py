@@ -85,8 +85,9 @@ def norm_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def norm_case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge from cases to their outcomes."""
-    return _model(spark, data_dir).case_outcomes
+    """Bridge from the cases of the case table to their outcomes."""
+    model = _model(spark, data_dir)
+    return model.case_outcomes.join(model.caers_case.select("id"), "id", "left_semi")
 
 
 def measured_widths(staging_rows: DataFrame) -> dict[str, int]:
