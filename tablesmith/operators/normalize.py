@@ -162,6 +162,14 @@ class CaersModel:
         }
 
 
+def _value_lists(links: DataFrame, values: DataFrame, value_name: str, value_id: str, name: str) -> DataFrame:
+    """The distinct values linked to each case as a sorted array.  The links of
+    a case meet as numbers; their texts are looked up afterwards."""
+    met = links.groupBy("id").agg(F.collect_set(value_id).alias("ids"))
+    named = met.select("id", F.explode("ids").alias(value_id)).join(broadcast_if_small(values), value_id)
+    return named.groupBy("id").agg(F.array_sort(F.collect_set(value_name)).alias(name))
+
+
 def rejoin_cases(tables: dict[str, DataFrame]) -> DataFrame:
     """Join the eight tables back into one flat row per case, with the
     case's distinct terms and outcomes as sorted arrays (empty when none)."""
@@ -169,25 +177,15 @@ def rejoin_cases(tables: dict[str, DataFrame]) -> DataFrame:
     product = tables["product"]
     descr = tables["product_description"]
     patient = tables["patient_info"]
-    term_lists = (
-        tables["case_terms"]
-        .join(broadcast_if_small(tables["terms"]), "term_id")
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    )
-    outcome_lists = (
-        tables["case_outcomes"]
-        .join(broadcast_if_small(tables["outcomes"]), "outcome_id")
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_set("outcome")).alias("outcomes"))
-    )
+    term_lists = _value_lists(tables["case_terms"], tables["terms"], "term", "term_id", "terms")
+    outcome_lists = _value_lists(tables["case_outcomes"], tables["outcomes"], "outcome", "outcome_id", "outcomes")
     empty = F.array().cast("array<string>")
     return (
-        case.join(product, "product_id", "left")
-        .join(broadcast_if_small(descr), "product_code", "left")
-        .join(broadcast_if_small(patient), "patient_id", "left")
+        case.join(broadcast_if_small(product), "product_id", "left")
         .join(term_lists, "id", "left")
         .join(outcome_lists, "id", "left")
+        .join(broadcast_if_small(descr), "product_code", "left")
+        .join(broadcast_if_small(patient), "patient_id", "left")
         .select(
             "id",
             "report_id",

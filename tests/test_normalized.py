@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.operators.keys import assign_ids, extend_ids
-from tablesmith.operators.normalize import CaersModel, DependencyError, extract_lookup
+from tablesmith.operators.normalize import CaersModel, DependencyError, extract_lookup, rejoin_cases
 from tablesmith.plans import normalized as nz
 from tablesmith.schemas import STAGING
 
@@ -119,3 +119,9 @@ def test_case_table_leaves_lists_with_the_numbered_rows(spark):
     assert not {"case_meddra_preferred_terms", "case_outcome"} & set(model.cases.columns)
     assert sorted(tuple(r) for r in model.case_terms.collect()) == [(1, 1), (2, 1), (2, 2)]
     assert sorted(tuple(r) for r in model.case_outcomes.collect()) == [(1, 1), (2, 1)]
+
+
+def test_linked_values_meet_as_numbers(spark):
+    flat = rejoin_cases(CaersModel(two_row_staging(spark, case_outcome=None)).tables())
+    assert "partial_collect_set(term_id" in flat._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["id"], r["terms"], r["outcomes"]) for r in flat.collect()) == [(1, ["PAIN", "RASH"], ["Death"]), (2, ["PAIN", "RASH"], [])]
