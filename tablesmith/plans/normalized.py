@@ -154,30 +154,28 @@ COMPARED = [
 
 def roundtrip_differences(model: CaersModel) -> DataFrame:
     """Distinct staging rows the model does not reproduce ('missing') and
-    rejoined cases that match no distinct staging row ('extra')."""
-    expected = model.distinct_rows.select(
-        *[c for c in COMPARED if c not in ("age", "terms", "outcomes")],
-        age_expr().alias("age"),
-        _term_set(TERMS_COLUMN).alias("terms"),
-        _term_set(OUTCOMES_COLUMN).alias("outcomes"),
-    )
-    actual = rejoin_cases(model.tables()).select(*COMPARED)
+    rejoined cases that match no distinct staging row ('extra').
+
+    A row is first compared with the case of its own id.  Only rows and cases
+    that differ there are compared with all others."""
+    values = {c: F.col(c) for c in COMPARED} | {"age": age_expr(), "terms": _term_set(TERMS_COLUMN), "outcomes": _term_set(OUTCOMES_COLUMN)}
+    actual = rejoin_cases(model.tables()).select("id", *COMPARED)
+    case = actual.select("id", F.struct(*COMPARED).alias("case"))
+    pairs = model.numbered_rows.withColumn("is_row", F.lit(True)).join(case, "id", "full")
+    row = F.when(F.col("is_row"), F.struct(*[values[c].alias(c) for c in COMPARED]))
+    differing = materialize(pairs.select(row.alias("row"), "case").where(~F.col("row").eqNullSafe(F.col("case"))))
+    out = ["side", "report_id", "product", "product_code"]
 
-    def minus(a: DataFrame, b: DataFrame) -> DataFrame:
-        renamed = b.select(*[F.col(c).alias(f"__b_{c}") for c in COMPARED])
-        cond = None
-        for c in COMPARED:
-            eq = a[c].eqNullSafe(renamed[f"__b_{c}"])
-            cond = eq if cond is None else cond & eq
-        return a.join(renamed, cond, "left_anti")
+    def unmatched(side: str, column: str, others: DataFrame) -> DataFrame:
+        rows = differing.where(F.col(column).isNotNull()).select(f"{column}.*")
+        renamed = others.select(*[F.col(c).alias(f"__b_{c}") for c in COMPARED])
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__b_{c}")) for c in COMPARED])
+        return rows.join(renamed, same, "left_anti").withColumn("side", F.lit(side)).select(*out)
 
-    out = ["side", "report_id", "product", "product_code"]
-    return (
-        minus(expected, actual)
-        .withColumn("side", F.lit("missing"))
-        .select(*out)
-        .unionByName(minus(actual, expected).withColumn("side", F.lit("extra")).select(*out))
-    )
+    if differing.isEmpty():
+        return differing.select(F.lit("missing").alias("side"), *[f"row.{c}" for c in out[1:]])
+    expected = model.numbered_rows.select(*[values[c].alias(c) for c in COMPARED])
+    return unmatched("missing", "row", actual).unionByName(unmatched("extra", "case", expected))
 
 
 def normalization_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,3 +125,15 @@ def test_linked_values_meet_as_numbers(spark):
     flat = rejoin_cases(CaersModel(two_row_staging(spark, case_outcome=None)).tables())
     assert "partial_collect_set(term_id" in flat._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["id"], r["terms"], r["outcomes"]) for r in flat.collect()) == [(1, ["PAIN", "RASH"], ["Death"]), (2, ["PAIN", "RASH"], [])]
+
+
+def test_roundtrip_compares_cases_by_id_first(spark):
+    # twelve months and one year are the same age, so each case reproduces both rows
+    model = CaersModel(two_row_staging(spark, patient_age=Decimal("1.00"), age_units="year(s)"))
+    whole = nz.roundtrip_differences(model)
+    assert whole.isEmpty() and "Join" not in whole._jdf.queryExecution().executedPlan().toString()
+    model.__dict__["cases"] = model.cases.where("id <> 1")
+    del model.__dict__["caers_case"]
+    assert nz.roundtrip_differences(model).isEmpty()
+    model.__dict__["caers_case"] = model.cases.withColumn("report_id", F.lit("2"))
+    assert sorted(r["side"] for r in nz.roundtrip_differences(model).collect()) == ["extra", "missing", "missing"]
