@@ -50,14 +50,20 @@ def deal_rows(df: DataFrame) -> DataFrame:
     return df.repartition(*(df[f"`{c}`"] for c in df.columns))
 
 
-def publish_distinct(df: DataFrame, view_name: str) -> DataFrame:
+def publish_distinct(df: DataFrame, view_name: str, count_name: str | None = None, known: DataFrame | None = None) -> DataFrame:
     """Compute the distinct rows once, checkpoint them in the shared folder
     and publish them under ``view_name``, replacing an earlier view of that
     name.  Later steps read the published rows instead of repeating the
-    distinct shuffle."""
-    rows = materialize(deduplicate(df))
-    rows.createOrReplaceTempView(view_name)
-    return df.sparkSession.table(view_name)
+    distinct shuffle.
+
+    ``known`` are stored rows that are distinct already and equal none of
+    ``df``; the view takes them as they are.  Returns the view or, with
+    ``count_name``, the distinct rows of ``df`` with how often each occurs."""
+    dealt = deal_rows(df)
+    rows = materialize(dealt.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)) if count_name else dealt.distinct())
+    published = rows.select(*df.columns)
+    (published if known is None else known.select(*df.columns).unionByName(published)).createOrReplaceTempView(view_name)
+    return rows if count_name else df.sparkSession.table(view_name)
 
 
 def candidate_key_check(

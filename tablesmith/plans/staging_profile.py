@@ -147,15 +147,15 @@ def schema_split(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured conclusions of the profiling study, one named figure per row.
 
-    The distinct rows are published once and the measures over them read
-    the published rows; all measures run as one Spark job."""
+    The distinct rows are counted and published once and the measures over
+    them read the published rows; all measures run as one Spark job."""
     raw = staging(spark, data_dir)
-    distinct_rows = dedup_view(spark, data_dir)
+    row_groups = profile.publish_distinct(raw, DISTINCT_VIEW, count_name="n")
+    distinct_rows = spark.table(DISTINCT_VIEW)
 
     def one(name: str, df: DataFrame, value) -> DataFrame:
         return df.agg(value.cast("long").alias("value")).select(F.lit(name).alias("measure"), "value")
 
-    row_groups = raw.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     ids = raw.groupBy("report_id").agg(F.count(F.lit(1)).alias("n"))
     key4 = distinct_rows.select(*KEY4).distinct()
     measures = [

@@ -206,3 +206,10 @@ def test_split_keeps_inner_empty_elements(spark):
     df = spark.createDataFrame([("a, , b,c",), ("",), (None,)], "t string")
     got = [r["element"] for r in profile.elements(df, "t").collect()]
     assert got == ["a", "", "b,c"]
+
+
+def test_publishing_counts_the_copies_of_each_row(spark):
+    rows = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "k string, v int")
+    counted = profile.publish_distinct(rows, "counted_rows", count_name="n")
+    assert sorted((r["k"], r["n"]) for r in counted.collect()) == [("a", 2), ("b", 1)]
+    assert spark.table("counted_rows").columns == ["k", "v"] and spark.table("counted_rows").count() == 2
