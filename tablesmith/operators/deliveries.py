@@ -159,14 +159,17 @@ def report_versions(base: DataFrame, delivered: DataFrame) -> DataFrame:
     return rows.join(spans, same).select(*STAGING_COLUMNS, "version", "valid_from", "valid_to")
 
 
-def changed_rows(view: DataFrame, delivered: DataFrame) -> DataFrame:
-    """What upserting ``delivered`` (lines that parse) changes in ``view``, the
-    distinct staging rows: rows that enter it (change 'added') or leave it
-    ('removed').  A delivered report replaces its earlier rows, so only reports
-    that were delivered are compared; all other rows stay where they are."""
-    new = latest_delivery_rows(delivered).select(*STAGING_COLUMNS).distinct()
-    ids = broadcast_if_small(materialize(delivered.select("report_id").distinct()))
-    old = view.select(*STAGING_COLUMNS).join(ids, "report_id", "left_semi")
-    both = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
+def mark_delivered(view: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows of ``view`` with whether ``delivered`` holds their report
+    (materialized, so that the view is moved only once)."""
+    ids = broadcast_if_small(materialize(delivered.select("report_id").distinct().withColumn("is_delivered", F.lit(True))))
+    marked = view.select(*STAGING_COLUMNS).join(ids, "report_id", "left")
+    return materialize(marked.select(*STAGING_COLUMNS, F.col("is_delivered").isNotNull().alias("is_delivered")))
+
+
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that are only in ``new`` (change 'added') or only in ``old``
+    ('removed'), the distinct rows of the delivered reports before and after."""
+    both = old.select(*STAGING_COLUMNS).withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
     sides = both.groupBy(*STAGING_COLUMNS).agg(F.sum("side").alias("side")).where("side <> 0")
     return sides.select(*STAGING_COLUMNS, F.when(F.col("side") > 0, "added").otherwise("removed").alias("change"))

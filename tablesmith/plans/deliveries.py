@@ -17,14 +17,12 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import deliveries as dl
-from ..operators.joins import broadcast_if_small
 from ..operators.keys import extend_ids
 from ..operators.normalize import CaersModel
 from ..operators.profile import publish_distinct
@@ -194,12 +192,15 @@ def staging_report_merge(spark: SparkSession, data_dir: str, target: str | None
 def refresh_distinct_view(view: DataFrame, lines: DataFrame, view_name: str) -> DataFrame:
     """Bring ``view``, the distinct staging rows, up to date after ``lines`` were
     delivered and publish it as ``view_name``.  Returns the rows that entered or
-    left it; the same deliveries again change nothing."""
-    changes = materialize(dl.changed_rows(view, dl.accepted(dl.parse_lines(lines))))
-    rows = lambda change: changes.where(F.col("change") == change).select(*STAGING_COLUMNS)
-    gone = broadcast_if_small(materialize(rows("removed").select(*(F.col(c).alias(f"_{c}") for c in STAGING_COLUMNS))))
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STAGING_COLUMNS])
-    publish_distinct(view.join(gone, same, "left_anti").unionByName(rows("added")), view_name)
+    left it; the same deliveries again change nothing.
+
+    A delivered report replaces its earlier rows, so only reports that were
+    delivered are compared and stored anew; all other rows stay where they are."""
+    delivered = dl.accepted(dl.parse_lines(lines))
+    marked = dl.mark_delivered(view, delivered)
+    new = materialize(dl.latest_delivery_rows(delivered).select(*STAGING_COLUMNS).distinct())
+    changes = materialize(dl.changed_rows(marked.where("is_delivered"), new))
+    publish_distinct(new, view_name, known=marked.where("not is_delivered"))
     return changes
 
 

@@ -10,11 +10,14 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablesmith.operators import geography_analysis, reports
+from tablesmith.operators import geography_analysis, profile, reports
+from tablesmith.operators.deliveries import mark_delivered
 from tablesmith.operators.references import discover_references
 from tablesmith.operators.spelling import misspelling_candidates
 from tablesmith.plans import deliveries, quality, staging_profile
+from tablesmith.schemas import STAGING
 from tablesmith.sources.tables import delivery_lines, geography_tables
 
 from .conftest import assert_same_rows, duck_rows, spark_rows
@@ -115,3 +118,14 @@ def test_refreshed_view_matches_sql(spark, request, folder):
     view = spark.table(staging_profile.DISTINCT_VIEW)
     assert_same_rows(spark_rows(view), list(set(duck_rows(data_dir, deliveries.STAGING_REPORT_MERGE_SQL))))
     assert deliveries.refresh_distinct_view(view, delivery_lines(spark, data_dir), "refreshed_again").isEmpty()
+
+
+def test_refresh_leaves_rows_of_other_reports_where_they_are(spark):
+    made_up = [[i if f.name == "report_id" else None for f in STAGING.struct.fields] for i in ("1", "2", None)]
+    view = spark.createDataFrame(made_up, STAGING.struct.__class__([f.__class__(f.name, f.dataType) for f in STAGING.struct.fields]))
+    marked = mark_delivered(view, view.where("report_id = '2'"))
+    kept = marked.where("not is_delivered")
+    new = view.where("report_id = '2'").withColumn("product", F.lit("TEA"))
+    published = profile.publish_distinct(new.unionByName(new), "partly_refreshed", known=kept)
+    assert set(kept.inputFiles()) <= set(published.inputFiles())
+    assert sorted((r["report_id"] or "", r["product"]) for r in published.collect()) == [("", None), ("1", None), ("2", "TEA")]
