@@ -211,7 +211,7 @@ def extend_model(model: CaersModel, batch_rows: DataFrame) -> tuple[dict[str, Da
     batch that contradict the lookup (or each other), which are reported
     instead of stored: known codes keep their description, new ones have none.
     Batch rows already in the model's distinct rows add nothing."""
-    new_rows = materialize(_minus(batch_rows.select(*STAGING_COLUMNS).distinct(), model.distinct_rows, STAGING_COLUMNS))
+    new_rows = materialize(unseen_rows(batch_rows.select(*STAGING_COLUMNS), model.distinct_rows))
 
     # lookup: codes first seen in the batch, without a description if the batch gives several
     pairs = new_rows.select("product_code", "description").distinct()
@@ -264,6 +264,23 @@ def extend_model(model: CaersModel, batch_rows: DataFrame) -> tuple[dict[str, Da
     return additions, conflicts
 
 
+def _digest(cols: list[str]) -> Column:
+    """128 bits of the SHA-256 of a row's values.  Each is preceded by its
+    length, and null differs from every text."""
+    texts = [F.col(c).cast("string") for c in cols]
+    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.substring(F.unhex(F.sha2(F.concat(*marked), 256)), 1, 16)
+
+
+def unseen_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that aren't among ``known``, which has the same
+    columns and types (NULL equals NULL).  Of the known rows, which may be
+    many, only digests are moved."""
+    digest = _digest(known.columns)
+    fresh = rows.withColumn("__digest", digest).dropDuplicates(["__digest"])
+    return fresh.join(known.select(digest.alias("__digest")), "__digest", "left_anti").drop("__digest")
+
+
 def _minus(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
     """Rows of ``a`` with no row of ``b`` equal on ``cols`` (NULL equals NULL)."""
     renamed = b.select(*[F.col(c).alias(f"__b_{c}") for c in cols])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tablesmith.operators.deliveries import accepted, parse_lines
+from tablesmith.operators.normalize import unseen_rows
 from tablesmith.plans import geography as g
 from tablesmith.plans import normalized as nz
 from tablesmith.schemas import STAGING_COLUMNS
@@ -41,3 +43,13 @@ def test_report_pack_writes_every_report(spark, sf001):
         assert rows[name]["n_rows"] == direct.count(), name
         stored = spark.read.parquet(rows[name]["path"])
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, direct.collect())), name
+
+
+def test_known_rows_are_compared_by_digest(spark):
+    schema = "a string, b string, n decimal(12,2)"
+    known = spark.createDataFrame([("x", None, Decimal("1.0")), ("1:x", "", None)], schema)
+    rows = [("x", None, Decimal("1.00")), (None, "x", Decimal("1.00")), (None, "x", Decimal("1.00")), ("1:x", None, None), ("1:x", "", None)]
+    found = unseen_rows(spark.createDataFrame(rows, schema), known)
+    assert sorted(found.collect(), key=str) == sorted([(None, "x", Decimal("1.00")), ("1:x", None, None)], key=str)
+    join = found._jdf.queryExecution().optimizedPlan().children().head()
+    assert join.children().last().output().size() == 1  # of the known rows nothing else is moved
