@@ -44,8 +44,9 @@ COMMON_SHARE = 0.001
 FEW_VALUES = 10_000
 #: Rows that meet in one task, on average.
 TASK_ROWS = 250_000
-#: Rows on which claims are tested before they are tested on all.
-TRIAL_ROWS = 1_000_000
+#: Rows on which claims are tested first.  What is left open is tested on ten
+#: times as many, and so on to all rows.
+TRIAL_ROWS = 30_000
 #: An odd number that spreads the bits of a code.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,19 +60,22 @@ def _code(df: DataFrame, name: str, seed: int) -> tuple[Column, bool]:
         return F.coalesce(F.unix_date(name).cast("long"), null), False
     if isinstance(kind, T.DecimalType) and kind.precision + kind.scale <= 18:
         return F.coalesce((F.col(name) * 10**kind.scale).cast("long"), null), False
-    return F.xxhash64(name, F.lit(seed)), True
+    hashed = F.xxhash64(name, F.lit(seed)).bitwiseOR(F.lit(-1 << 63))  # negative, and so no number that a text spells
+    if isinstance(kind, T.StringType):
+        hashed = F.when(F.col(name).rlike(r"\A(0|[1-9][0-9]{0,17})\z"), F.col(name).try_cast("long")).otherwise(hashed)
+    return F.when(F.col(name).isNull(), null).otherwise(hashed), True
 
 
 def code_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """The rows of ``cols``, each value as a whole number: equal numbers mean
     equal values, and null is a value.  Numbers are the values themselves
-    where these are short, else hashes that a comparison of all distinct
-    values has shown to be free of collisions."""
+    where these are short or spell a number, else hashes (below 0) that a
+    comparison of all distinct values has shown to be free of collisions."""
     seed = 0
     while True:
         codes = [_code(df, c, seed) for c in cols]
         hashed = [F.struct(F.lit(i).alias("i"), code.alias("code"), F.col(c).cast("string").alias("value")) for i, (c, (code, is_hash)) in enumerate(zip(cols, codes)) if is_hash]
-        clashes = df.select(F.inline(F.array(*hashed))).distinct().groupBy("i", "code").agg(F.count(F.lit(1)).alias("n")).where("n > 1") if hashed else None
+        clashes = df.select(F.inline(F.array(*hashed))).where("code < 0").distinct().groupBy("i", "code").agg(F.count(F.lit(1)).alias("n")).where("n > 1") if hashed else None
         if clashes is None or clashes.isEmpty():
             return materialize(df.select(*(code.alias(c) for c, (code, _) in zip(cols, codes))))
         seed += 1
@@ -111,14 +115,15 @@ class MeetingRows:
     def meet(self, where: dict[int, Column], share: float = 1.0) -> DataFrame:
         """A copy of each row for every column in ``where`` whose condition
         holds and whose value is rare, dealt so that equal values of the column
-        ``_at`` are in one partition.  ``share`` keeps part of the values, each
+        numbered ``_at`` are in one partition.  ``share`` keeps part of the values, each
         with all its rows."""
-        copies = [F.when(~self.is_common(i) & needed, F.struct(F.lit(i).alias("_at"), F.col(self.cols[i]).alias("_value"))) for i, needed in where.items()]
-        rows = self.coded.select("*", F.inline(F.array_compact(F.array(*copies))))
+        copies = [F.when(~self.is_common(i) & needed, F.lit(i)) for i, needed in where.items()]
+        rows = self.coded.select("*", F.explode(F.array_compact(F.array(*copies))).alias("_at"))
+        value = F.coalesce(*(F.when(F.col("_at") == i, F.col(self.cols[i])) for i in where))
         if share < 1:
-            rows = rows.where(F.pmod(F.xxhash64("_value", F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)))
+            rows = rows.where(F.pmod(F.xxhash64(value, F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)))
         parts = max(ceil(self.n_rows * share * len(where) / TASK_ROWS), self.coded.sparkSession.sparkContext.defaultParallelism)
-        return rows.repartition(parts, "_at", "_value").drop("_value")
+        return rows.repartition(parts, "_at", value)
 
 
 def _distinct_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -258,6 +263,15 @@ def _tests_of_rare(tests: dict[int, list[int]], n_cols: int) -> Callable[[Iterat
     return compare
 
 
+def trial_shares(n_rows: int) -> list[float]:
+    """The growing shares of the rows on which claims are tested.  Most claims
+    fall on the first, where few rows move."""
+    shares = [TRIAL_ROWS / max(n_rows, 1)]
+    while shares[-1] < 0.2:
+        shares.append(10 * shares[-1])
+    return [*shares[:-1], 1.0]
+
+
 class AgreeSets:
     """Tests of column sets (as bits) on coded rows, and what they teach."""
 
@@ -321,8 +335,7 @@ class AgreeSets:
         """The claims (determinant, dependents) that hold on all rows, and
         whether different rows share the determinant.  ``claims`` gives those
         that a set of agree sets leaves open."""
-        trial = TRIAL_ROWS / max(self.rows.n_rows, 1)
-        for share in [trial, 1.0] if trial < 0.5 else [1.0]:
+        for share in trial_shares(self.rows.n_rows):
             tested: dict[int, set[int]] = {}
             while True:
                 left = claims(self.known)

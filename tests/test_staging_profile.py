@@ -138,6 +138,23 @@ def test_rows_move_once_per_column_however_many_sets_are_tested(spark, monkeypat
     assert {(tuple(lhs), rhs) for lhs, rhs in dependencies.minimal_dependencies(coded)} == brute_force_dependencies(pdf)
 
 
+def test_claims_meet_few_rows_first_and_ten_times_more_each_time(spark, monkeypatch):
+    pdf = pd.DataFrame(mixed_rows(), columns=["a", "day", "name", "kind", "week"], dtype=object)
+    coded = dependencies.code_columns(spark.createDataFrame(mixed_rows(), MIXED), list(pdf.columns))
+    shares, test = [], dependencies.AgreeSets.test
+    monkeypatch.setattr(dependencies.AgreeSets, "test", lambda self, masks, share=1.0: shares.append(share) or test(self, masks, share))
+    monkeypatch.setattr(dependencies, "TRIAL_ROWS", len(pdf) / 100)
+    assert {(tuple(lhs), rhs) for lhs, rhs in dependencies.minimal_dependencies(coded)} == brute_force_dependencies(pdf)
+    assert sorted(set(shares)) == pytest.approx([0.01, 0.1, 1]) and shares == sorted(shares)
+
+
+def test_texts_that_spell_numbers_stand_for_themselves(spark):
+    texts = ["1", "01", " 1", "1\n", "-1", "+1", "\u0661", "1.0", "0", "", None, "9" * 18, "9" * 19]
+    codes = [r["t"] for r in dependencies.code_columns(spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1), ["t"]).collect()]
+    assert len(set(codes)) == len(texts)
+    assert sorted(c for c in codes if 0 <= c < 1 << 62) == [0, 1, int("9" * 18)]
+
+
 def test_neighbours_are_told_apart_when_their_mixed_numbers_are_equal(monkeypatch):
     codes = [np.array([1, 2, 1, 3]), np.array([5, 5, 6, 5])]
     monkeypatch.setattr(dependencies, "MIXER", np.uint64(0))  # every row gets the number 0
