@@ -19,8 +19,8 @@ from ..functions.ages import age_in_years
 from ..functions.text import split_list
 from ..schemas import LIST_SEPARATOR, OUTCOMES_COLUMN, STAGING_COLUMNS, TERMS_COLUMN
 from ..workspace import materialize, run_dir
-from .joins import broadcast_if_small
-from .keys import assign_ids, extend_ids, null_safe_join_cond
+from .joins import broadcast_if_small, size_estimate
+from .keys import assign_ids, extend_ids
 
 
 class DependencyError(ValueError):
@@ -50,15 +50,26 @@ def extract_dimension(df: DataFrame, cols: list[str], id_name: str, order_by: li
     return dim
 
 
+def _key_code(keys: list[str], seed: int) -> Column:
+    """A whole number for the values of ``keys``, in which null is a value."""
+    return F.xxhash64(*(c for k in keys for c in (F.col(k).isNull(), F.col(k))), F.lit(seed))
+
+
 def attach_ids(facts: DataFrame, dim: DataFrame, keys: list[str], id_name: str) -> DataFrame:
     """Add the dimension id to each fact row by its natural key, matching
-    NULL to NULL so no row is lost.  The dimension is broadcast only if
-    measured small; pass a materialized dimension."""
-    d = broadcast_if_small(
-        dim.select(id_name, *[F.col(k).alias(f"__d_{k}") for k in keys]), known_bytes=getattr(dim, "size_bytes", None)
-    )
-    cond = null_safe_join_cond(facts, d, keys, [f"__d_{k}" for k in keys])
-    return facts.join(d, cond, "inner").drop(*[f"__d_{k}" for k in keys])
+    NULL to NULL so no row is lost.  ``dim`` must hold the key of every fact
+    and be materialized.  Keys meet as whole numbers that differ between all
+    keys of ``dim``, so their texts aren't moved; the dimension is broadcast
+    only if these numbers are measured small."""
+    seed = 0
+    while True:
+        codes = dim.select(id_name, _key_code(keys, seed).alias("__code"))
+        n_rows, n_codes = codes.agg(F.count(F.lit(1)), F.count_distinct("__code")).first()
+        if n_rows == n_codes:
+            break
+        seed += 1
+    lookup = broadcast_if_small(codes, known_bytes=size_estimate(n_rows, 0, 16))
+    return facts.withColumn("__code", _key_code(keys, seed)).join(lookup, "__code").drop("__code")
 
 
 def extract_values(df: DataFrame, list_col: str, value_name: str, value_id: str, sep: str = LIST_SEPARATOR) -> DataFrame:

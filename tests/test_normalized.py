@@ -9,8 +9,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tablesmith.operators import normalize
 from tablesmith.operators.keys import assign_ids, extend_ids
-from tablesmith.operators.normalize import CaersModel, DependencyError, extract_lookup, rejoin_cases
+from tablesmith.operators.normalize import CaersModel, DependencyError, attach_ids, extract_lookup, rejoin_cases
 from tablesmith.plans import normalized as nz
 from tablesmith.schemas import STAGING
 
@@ -137,3 +138,18 @@ def test_roundtrip_compares_cases_by_id_first(spark):
     assert nz.roundtrip_differences(model).isEmpty()
     model.__dict__["caers_case"] = model.cases.withColumn("report_id", F.lit("2"))
     assert sorted(r["side"] for r in nz.roundtrip_differences(model).collect()) == ["extra", "missing", "missing"]
+
+
+def test_ids_are_attached_without_moving_the_texts_of_keys(spark, monkeypatch):
+    keys = [("a", None), (None, "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", None)]
+    dim = spark.createDataFrame([(i, *k) for i, k in enumerate(keys)], "dim_id int, x string, y string")
+    facts = spark.createDataFrame([(10 * i + n, *k) for i, k in enumerate(keys) for n in range(2)], "id int, x string, y string")
+    expected = [(10 * i + n, i) for i in range(len(keys)) for n in range(2)]
+    found = attach_ids(facts, dim, ["x", "y"], "dim_id").select("id", "dim_id")
+    assert sorted(map(tuple, found.collect())) == expected
+    join = found._jdf.queryExecution().optimizedPlan().children().head()
+    assert [side.output().size() for side in (join.children().head(), join.children().last())] == [2, 2]  # an id and a number
+    # keys that get one number are told apart by another
+    code = normalize._key_code
+    monkeypatch.setattr(normalize, "_key_code", lambda cols, seed: code(cols, seed) if seed else F.lit(1).cast("long"))
+    assert sorted(map(tuple, attach_ids(facts, dim, ["x", "y"], "dim_id").select("id", "dim_id").collect())) == expected
