@@ -65,7 +65,7 @@ def attach_ids(facts: DataFrame, dim: DataFrame, keys: list[str], id_name: str)
     while True:
         codes = dim.select(id_name, _key_code(keys, seed).alias("__code"))
         n_rows, n_codes = codes.agg(F.count(F.lit(1)), F.count_distinct("__code")).first()
-        if n_rows == n_codes:
+        if n_rows == n_codes or n_codes == dim.select(*keys).distinct().count():
             break
         seed += 1
     lookup = broadcast_if_small(codes, known_bytes=size_estimate(n_rows, 0, 16))

@@ -60,7 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint of the same rows."""
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "materialized", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

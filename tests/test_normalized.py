@@ -153,3 +153,5 @@ def test_ids_are_attached_without_moving_the_texts_of_keys(spark, monkeypatch):
     code = normalize._key_code
     monkeypatch.setattr(normalize, "_key_code", lambda cols, seed: code(cols, seed) if seed else F.lit(1).cast("long"))
     assert sorted(map(tuple, attach_ids(facts, dim, ["x", "y"], "dim_id").select("id", "dim_id").collect())) == expected
+    # a key that the dimension holds twice matches twice
+    assert attach_ids(facts, dim.unionAll(dim), ["x", "y"], "dim_id").count() == 2 * len(expected)
